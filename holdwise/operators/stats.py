@@ -30,7 +30,7 @@ def quantile_splits(df: DataFrame, col: str, buckets: int) -> list[float]:
     probs = [i / buckets for i in range(1, buckets)]
     finite = df.where(F.col(col).isNotNull() & ~F.isnan(F.col(col)))
     cuts = finite.approxQuantile(col, probs, 1.0 / (4 * buckets)) if probs else []
-    inner = sorted({float(c) for c in cuts if c == c and abs(c) != float("inf")})
+    inner = sorted({float(c) for c in cuts if c == c and abs(c) != float("inf")}) or [0.0]
     return [float("-inf"), *inner, float("inf")]
 
 
