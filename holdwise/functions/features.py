@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from holdwise.functions.text import is_decimal, is_integer, strip_ws
 
 # Accepted start-date layouts: a plain ISO date, or an ISO date with a clock time.
-DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
 # Label text of a sequence that was not disrupted (compared after stripping, upper-cased).
 NOT_SPOILED = "NOT SPOILED"
 
