@@ -110,7 +110,12 @@ def logistic_estimator(n_train: int, setup: TrainingSetup = DEFAULT_SETUP) -> Lo
 
 
 def forest_estimator(setup: TrainingSetup = DEFAULT_SETUP, trees: int | None = None, depth: int | None = None) -> RandomForestClassifier:
-    """Class-weighted random forest with leaves of at least ``forest_min_leaf`` rows."""
+    """Class-weighted random forest with leaves of at least ``forest_min_leaf`` rows.
+
+    Node ids are cached with the training rows, and each pass over the data grows as
+    many nodes as ``forest_max_memory_mb`` of split statistics allows; neither changes
+    the trees, only the number of passes.
+    """
     return RandomForestClassifier(
         featuresCol=FEATURES_COL,
         labelCol="label",
@@ -121,6 +126,8 @@ def forest_estimator(setup: TrainingSetup = DEFAULT_SETUP, trees: int | None = N
         featureSubsetStrategy="sqrt",
         maxBins=setup.forest_max_bins,
         seed=setup.forest_seed,
+        maxMemoryInMB=setup.forest_max_memory_mb,
+        cacheNodeIds=True,
     )
 
 

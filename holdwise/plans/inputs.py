@@ -7,6 +7,9 @@ external scores.  Each function takes the session and the base folder.
 
 from __future__ import annotations
 
+import os
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +24,45 @@ def current(spark: SparkSession, base: str) -> DataFrame:
     return dedupe.current_sequences(tables.trip_sequences(spark, base))
 
 
+# Checkpointed clean tables of this process, keyed by application and source fingerprint.
+_CLEAN_TABLES: dict[tuple, DataFrame] = {}
+
+
+def _local_fingerprint(path: str) -> tuple | None:
+    """(file, size, mtime) of every file under a local path; None for remote paths."""
+    parsed = urlparse(path)
+    if parsed.scheme not in ("", "file"):
+        return None
+    local = parsed.path if parsed.scheme else path
+    if not os.path.exists(local):
+        return None
+    files = []
+    if os.path.isdir(local):
+        for root, _, names in os.walk(local):
+            for n in names:
+                st = os.stat(os.path.join(root, n))
+                files.append((os.path.join(root, n), st.st_size, st.st_mtime_ns))
+    else:
+        st = os.stat(local)
+        files.append((local, st.st_size, st.st_mtime_ns))
+    return tuple(sorted(files))
+
+
 def clean(spark: SparkSession, base: str) -> DataFrame:
-    return prepare.preprocess(current(spark, base))
+    """The clean rows, numbered in time order and checkpointed.
+
+    The checkpoint is reliable storage, so within one application the same table is
+    reused by later jobs as long as the source files are unchanged (checked by size
+    and modification time for local folders; remote sources are rebuilt each time).
+    """
+    fingerprint = _local_fingerprint(tables.table_path(base, "trip_sequences"))
+    key = None if fingerprint is None else (spark.sparkContext.applicationId, fingerprint)
+    if key is not None and key in _CLEAN_TABLES:
+        return _CLEAN_TABLES[key]
+    table = prepare.preprocess(current(spark, base))
+    if key is not None:
+        _CLEAN_TABLES[key] = table
+    return table
 
 
 def modeling(spark: SparkSession, base: str) -> DataFrame:

@@ -113,6 +113,8 @@ class TrainingSetup:
     forest_max_depth: int = 12
     forest_seed: int = 42
     forest_max_bins: int = 32
+    # Memory for per-node split statistics: more lets one data pass grow more nodes.
+    forest_max_memory_mb: int = 1024
     sweep_prefixes: tuple[str, ...] = field(default=("sweep_", "stress_"))
 
 
