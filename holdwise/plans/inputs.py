@@ -20,8 +20,17 @@ from holdwise.settings import DEFAULT_SETUP, GridCosts
 from holdwise.sources import tables
 
 
-def current(spark: SparkSession, base: str) -> DataFrame:
-    return dedupe.current_sequences(tables.trip_sequences(spark, base))
+def current(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
+    """Current records; with ``columns``, only those (plus the key and version) are read.
+
+    Projecting before the latest-per-key step keeps the scan narrow; the result is the
+    same because records that tie on key and version are identical.
+    """
+    trips = tables.trip_sequences(spark, base)
+    if columns is not None:
+        keep = ["SEQ_ID", *[c for c in columns if c not in ("SEQ_ID", "LOAD_TS")], "LOAD_TS"]
+        trips = trips.select(*keep)
+    return dedupe.current_sequences(trips)
 
 
 # Checkpointed clean tables of this process, keyed by application and source fingerprint.

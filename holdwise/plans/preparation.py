@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdwise import schema as S
-from holdwise.operators import dedupe, prepare, reports
+from holdwise.operators import prepare, reports
 from holdwise.plans import inputs
 from holdwise.plans.outputs import write_parquet
 from holdwise.sources import tables
@@ -22,33 +22,33 @@ def current_sequences(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parse_dates(spark: SparkSession, base: str) -> DataFrame:
-    out = prepare.parse_dates(inputs.current(spark, base))
+    out = prepare.parse_dates(inputs.current(spark, base, [S.DATE_COL, S.CLOCK_COL]))
     return out.select(S.SEQ_ID, S.START_TS, S.CLOCK_COL)
 
 
 def create_target(spark: SparkSession, base: str) -> DataFrame:
-    out = prepare.create_target(inputs.current(spark, base))
+    out = prepare.create_target(inputs.current(spark, base, [S.OUTCOME_COL]))
     return out.select(S.SEQ_ID, S.OUTCOME_COL, S.LABEL)
 
 
 def drop_undated(spark: SparkSession, base: str) -> DataFrame:
-    out = prepare.drop_undated(prepare.parse_dates(inputs.current(spark, base)))
+    out = prepare.drop_undated(prepare.parse_dates(inputs.current(spark, base, [S.DATE_COL])))
     return out.select(S.SEQ_ID, S.START_TS)
 
 
 def clean_categories(spark: SparkSession, base: str) -> DataFrame:
-    out = prepare.clean_categories(inputs.current(spark, base))
+    out = prepare.clean_categories(inputs.current(spark, base, list(S.CATEGORICAL)))
     return out.select(S.SEQ_ID, *S.CATEGORICAL)
 
 
 def normalize_start_hour(spark: SparkSession, base: str) -> DataFrame:
-    out = prepare.normalize_start_hour(inputs.current(spark, base).select(S.SEQ_ID, S.CLOCK_COL))
+    out = prepare.normalize_start_hour(inputs.current(spark, base, [S.CLOCK_COL]))
     return out.select(S.SEQ_ID, S.CLOCK_COL, "start_hour")
 
 
 def coerce_numeric(spark: SparkSession, base: str) -> DataFrame:
     cols = S.STORED_NUMERIC + S.EXTRA_NUMERIC
-    out = prepare.coerce_numeric(inputs.current(spark, base).select(S.SEQ_ID, *cols), cols)
+    out = prepare.coerce_numeric(inputs.current(spark, base, list(cols)), cols)
     return out.select(S.SEQ_ID, *cols)
 
 
@@ -82,7 +82,7 @@ def stage_counts(spark: SparkSession, base: str) -> DataFrame:
     split = inputs.split_modeling(spark, base)
     stages = {
         "raw": tables.trip_sequences(spark, base),
-        "current": inputs.current(spark, base),
+        "current": inputs.current(spark, base, []),
         "clean": split,
         "modeling": split,
         "train": split.where(F.col(S.SPLIT) == "train"),
@@ -130,7 +130,3 @@ def threshold_label(spark: SparkSession, base: str) -> DataFrame:
 
     return label(inputs.latest(spark, base)).select(S.SEQ_ID, "model_name", "p_spoilage", "pred_label")
 
-
-def current_records(spark: SparkSession, base: str) -> DataFrame:
-    """The current records without writing them (used by streaming checks)."""
-    return dedupe.current_sequences(tables.trip_sequences(spark, base))

@@ -521,6 +521,97 @@ CLASS_WEIGHTS = _with(
 FROM tr GROUP BY target_spoilage""",
 )
 
+EVAL_CTES = SCORING + [
+    """agg2 AS (SELECT model_name, split, p_spoilage AS score, sum(y_true) AS pos, sum(1 - y_true) AS neg
+             FROM scored GROUP BY model_name, split, p_spoilage)""",
+    """th2 AS (
+  SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp,
+         sum(pos) OVER (PARTITION BY model_name, split) AS P, sum(neg) OVER (PARTITION BY model_name, split) AS N
+  FROM agg2 WINDOW w AS (PARTITION BY model_name, split ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))""",
+    """areas2 AS (
+  SELECT model_name, split,
+         CASE WHEN max(P) > 0 AND max(N) > 0 THEN sum(neg * (tp - pos / 2.0)) / (CAST(max(P) AS DOUBLE) * CAST(max(N) AS DOUBLE)) END AS roc,
+         CASE WHEN max(P) > 0 THEN sum((CAST(pos AS DOUBLE) / CAST(P AS DOUBLE)) * (CAST(tp AS DOUBLE) / CAST(tp + fp AS DOUBLE))) END AS ap
+  FROM th2 GROUP BY model_name, split)""",
+    """cm AS (
+  SELECT model_name, count(*) FILTER (WHERE y_true = 0 AND pred_label = 0) AS tn,
+         count(*) FILTER (WHERE y_true = 0 AND pred_label = 1) AS fp,
+         count(*) FILTER (WHERE y_true = 1 AND pred_label = 0) AS fn,
+         count(*) FILTER (WHERE y_true = 1 AND pred_label = 1) AS tp
+  FROM scored WHERE split = 'test' GROUP BY model_name)""",
+]
+EVALUATE_CLASSIFIER = _with(
+    EVAL_CTES,
+    """SELECT m.model_name,
+       max(a.roc) FILTER (WHERE a.split = 'train') AS train_roc_auc, max(a.roc) FILTER (WHERE a.split = 'test') AS test_roc_auc,
+       max(a.ap) FILTER (WHERE a.split = 'train') AS train_pr_auc, max(a.ap) FILTER (WHERE a.split = 'test') AS test_pr_auc,
+       coalesce(max(c.tn), 0) AS test_tn, coalesce(max(c.fp), 0) AS test_fp,
+       coalesce(max(c.fn), 0) AS test_fn, coalesce(max(c.tp), 0) AS test_tp
+FROM (SELECT DISTINCT model_name FROM scored) m
+LEFT JOIN areas2 a ON a.model_name = m.model_name LEFT JOIN cm c ON c.model_name = m.model_name
+GROUP BY m.model_name""",
+)
+
+
+def _ratio_sql(num: str, den: str) -> str:
+    return f"coalesce(CASE WHEN ({den}) <> 0 THEN CAST({num} AS DOUBLE) / CAST({den} AS DOUBLE) END, 0.0)"
+
+
+def _f1_sql(p: str, r: str) -> str:
+    return f"(CASE WHEN ({p}) + ({r}) <> 0 THEN 2.0 * ({p}) * ({r}) / (({p}) + ({r})) ELSE 0.0 END)"
+
+
+_P0, _R0 = _ratio_sql("tn", "tn + fn"), _ratio_sql("tn", "tn + fp")
+_P1, _R1 = _ratio_sql("tp", "tp + fp"), _ratio_sql("tp", "tp + fn")
+_F0, _F1 = _f1_sql(_P0, _R0), _f1_sql(_P1, _R1)
+CLASSIFICATION_REPORT = _with(
+    EVAL_CTES
+    + [
+        f"""pr AS (SELECT model_name, tn, fp, fn, tp, tn + fp + fn + tp AS n, tn + fp AS s0, tp + fn AS s1,
+                  {_P0} AS p0, {_R0} AS r0, {_F0} AS f0, {_P1} AS p1, {_R1} AS r1, {_F1} AS f1,
+                  {_ratio_sql('tn + tp', 'tn + fp + fn + tp')} AS acc FROM cm)"""
+    ],
+    """SELECT model_name, '0' AS entry, p0 AS precision, r0 AS recall, f0 AS f1_score, s0 AS support FROM pr
+UNION ALL SELECT model_name, '1', p1, r1, f1, s1 FROM pr
+UNION ALL SELECT model_name, 'accuracy', acc, acc, acc, n FROM pr
+UNION ALL SELECT model_name, 'macro avg', (p0 + p1) / 2.0, (r0 + r1) / 2.0, (f0 + f1) / 2.0, n FROM pr
+UNION ALL SELECT model_name, 'weighted avg',
+       coalesce(CASE WHEN n <> 0 THEN (p0 * s0 + p1 * s1) / n END, 0.0),
+       coalesce(CASE WHEN n <> 0 THEN (r0 * s0 + r1 * s1) / n END, 0.0),
+       coalesce(CASE WHEN n <> 0 THEN (f0 * s0 + f1 * s1) / n END, 0.0), n FROM pr""",
+)
+MODEL_COMPARISON = _with(
+    SCORING
+    + [
+        """common AS (SELECT SEQ_ID FROM scored WHERE split = 'test' GROUP BY SEQ_ID
+                   HAVING count(DISTINCT model_name) = (SELECT count(DISTINCT model_name) FROM risk_scores))""",
+        """agg AS (SELECT model_name, p_spoilage AS score, sum(y_true) AS pos, sum(1 - y_true) AS neg
+               FROM scored WHERE split = 'test' AND SEQ_ID IN (SELECT SEQ_ID FROM common) GROUP BY model_name, p_spoilage)""",
+        """th AS (SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp,
+                     sum(pos) OVER (PARTITION BY model_name) AS P, sum(neg) OVER (PARTITION BY model_name) AS N
+              FROM agg WINDOW w AS (PARTITION BY model_name ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))""",
+        """ar AS (SELECT model_name, CAST(max(P) + max(N) AS BIGINT) AS n_common,
+                     CASE WHEN max(P) > 0 AND max(N) > 0 THEN sum(neg * (tp - pos / 2.0)) / (CAST(max(P) AS DOUBLE) * CAST(max(N) AS DOUBLE)) END AS roc_auc,
+                     CASE WHEN max(P) > 0 THEN sum((CAST(pos AS DOUBLE) / CAST(P AS DOUBLE)) * (CAST(tp AS DOUBLE) / CAST(tp + fp AS DOUBLE))) END AS pr_auc
+              FROM th GROUP BY model_name)""",
+    ],
+    "SELECT *, CAST(rank() OVER (ORDER BY roc_auc DESC NULLS LAST) AS INTEGER) AS auc_rank FROM ar",
+)
+STANDARDIZE = _with(
+    PREP
+    + [
+        "tr AS (SELECT * FROM split_rows WHERE split = 'train')",
+        "lng AS (SELECT rid, feature, CASE WHEN isnan(v) THEN NULL ELSE v END AS v FROM (SELECT row_number() OVER () AS rid, * FROM tr) UNPIVOT INCLUDE NULLS (v FOR feature IN ("
+        + ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in NUMERIC8)
+        + ", CAST(seq_month AS DOUBLE) AS seq_month, CAST(seq_dayofweek AS DOUBLE) AS seq_dayofweek, "
+        "CAST(seq_start_hour AS DOUBLE) AS seq_start_hour, CAST(is_weekend AS DOUBLE) AS is_weekend)))",
+        "fills AS (SELECT feature, median(v) AS fill FROM lng GROUP BY feature HAVING count(v) > 0)",
+    ],
+    """SELECT l.feature, avg(coalesce(l.v, f.fill)) AS mean,
+       CASE WHEN stddev_pop(coalesce(l.v, f.fill)) = 0 THEN 1.0 ELSE stddev_pop(coalesce(l.v, f.fill)) END AS scale
+FROM lng l JOIN fills f ON l.feature = f.feature GROUP BY l.feature""",
+)
+
 
 def reference_queries() -> dict[str, str]:
     """Job name -> reference SQL, for every job whose result SQL can state exactly."""
@@ -585,4 +676,8 @@ def reference_queries() -> dict[str, str]:
         "impute_mode": IMPUTE_MODE,
         "one_hot": ONE_HOT,
         "class_weights": CLASS_WEIGHTS,
+        "evaluate_classifier": EVALUATE_CLASSIFIER,
+        "classification_report": CLASSIFICATION_REPORT,
+        "model_comparison": MODEL_COMPARISON,
+        "standardize": STANDARDIZE,
     }
