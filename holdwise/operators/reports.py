@@ -183,3 +183,13 @@ def decision_summary(binary: DataFrame, hold_suffix: str = "5") -> DataFrame:
         F.avg(F.col(f"recommend_hold_{hold_suffix}").cast("double")).alias(f"hold_{hold_suffix}_recommend_rate"),
         F.sum(f"benefit_hold_{hold_suffix}").alias(f"total_benefit_hold_{hold_suffix}"),
     )
+
+
+def hold_rate_by_month(decisions_with_ts: DataFrame) -> DataFrame:
+    """Per calendar month of the scheduled start: rows, rows with a hold, hold rate and mean saving."""
+    month = F.trunc(F.col(S.START_TS).cast("date"), "month").alias("month")
+    return decisions_with_ts.groupBy(month).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(F.col("recommended_hold") > 0, 1)).alias("n_hold"),
+        F.avg("expected_benefit_vs_no_hold").alias("avg_benefit"),
+    ).withColumn("hold_rate", F.col("n_hold").cast("double") / F.col("n_rows").cast("double"))

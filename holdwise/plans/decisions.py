@@ -104,6 +104,11 @@ def policy_comparison_by_model(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def hold_rate_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """How often the training-run policy recommends holding, month by month."""
+    return reports.hold_rate_by_month(_grid_decisions(spark, base, keep=(S.SEQ_ID, S.START_TS)))
+
+
 def benefit_by_base(spark: SparkSession, base: str) -> DataFrame:
     return reports.benefit_by_base(_grid_decisions(spark, base, keep=(S.SEQ_ID, "BASE")))
 

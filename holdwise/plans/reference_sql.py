@@ -320,6 +320,13 @@ POLICY_COMPARISON = _with(
 UNION ALL SELECT 'Always Hold 5', avg(cost_hold_5) FROM decisions
 UNION ALL SELECT 'Model Recommended', avg(recommended_cost) FROM decisions""",
 )
+HOLD_RATE_BY_MONTH = _with(
+    GRID_CTES,
+    """SELECT CAST(date_trunc('month', start_ts) AS DATE) AS month, count(*) AS n_rows,
+       count(*) FILTER (WHERE recommended_hold > 0) AS n_hold, avg(expected_benefit_vs_no_hold) AS avg_benefit,
+       CAST(count(*) FILTER (WHERE recommended_hold > 0) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS hold_rate
+FROM decisions GROUP BY 1""",
+)
 BENEFIT_BY_BASE = _with(
     GRID_CTES,
     """SELECT BASE, count(*) AS n_rows, count(*) FILTER (WHERE recommended_hold > 0) AS n_hold,
@@ -653,6 +660,7 @@ def reference_queries() -> dict[str, str]:
         "policy_comparison": POLICY_COMPARISON,
         "policy_comparison_by_model": POLICY_COMPARISON_BY_MODEL,
         "benefit_by_base": BENEFIT_BY_BASE,
+        "hold_rate_by_month": HOLD_RATE_BY_MONTH,
         "sensitivity_summary": SENSITIVITY_SUMMARY,
         "hold_shares": HOLD_SHARES,
         "stacked_shares": STACKED_SHARES,
