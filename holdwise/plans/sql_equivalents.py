@@ -1,10 +1,10 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs return, for cross-checking.
+"""DuckDB SQL equivalents of the jobs: plain SQL stating what each job returns.
 
 Each constant is a complete query over the landed tables registered as views under
 their names (``trip_sequences``, ``risk_scores``, ``hold_requests``,
 ``risk_scenarios``, ``cost_cases``).  The queries share common table expressions that
 restate the cleaning, ordering, splitting and scoring rules in plain SQL, so a job and
-its reference can be compared value by value.  Constants are double literals to keep
+its SQL equivalent can be compared value by value.  Constants are double literals to keep
 arithmetic in binary floating point, as the jobs do.
 """
 
@@ -620,8 +620,8 @@ FROM lng l JOIN fills f ON l.feature = f.feature GROUP BY l.feature""",
 )
 
 
-def reference_queries() -> dict[str, str]:
-    """Job name -> reference SQL, for every job whose result SQL can state exactly."""
+def sql_equivalents() -> dict[str, str]:
+    """Job name -> DuckDB SQL, for every job whose result SQL can state exactly."""
     return {
         "current_sequences": CURRENT_SEQUENCES,
         "sequence_upsert_stream": CURRENT_SEQUENCES,

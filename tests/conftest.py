@@ -97,7 +97,7 @@ def compare(df, con: duckdb.DuckDBPyConnection, sql: str) -> str | None:
     rel = con.sql(sql)
     missing = [c for c in cols if c not in rel.columns]
     if missing:
-        return f"reference lacks columns {missing}"
+        return f"SQL result lacks columns {missing}"
     left = [tuple(r) for r in df.select(*cols).collect()]
     right = con.sql(f"SELECT {', '.join(chr(34) + c + chr(34) for c in cols)} FROM ({sql})").fetchall()
     return rows_match(left, right)
