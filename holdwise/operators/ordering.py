@@ -2,14 +2,18 @@
 
 A window with no ``partitionBy`` sends every row to one task.  Gap-free positions are
 built instead from Spark's range partitioning: rows are range-partitioned and sorted on
-a unique order key, each row gets its index inside its partition, the result is
-checkpointed to the shared checkpoint folder (so later reads see exactly the same
-partitions), and every partition's offset is added from a table with one row per
-partition.  That table is bounded by the partition count, so broadcasting it is safe.
+a unique order key, each row gets its partition number and its index inside the
+partition, and the result is written once as a parquet table in the shared checkpoint
+folder.  That cuts the lineage (a lost executor never renumbers rows) and keeps later
+scans columnar, so column pruning and filter pushdown still apply.  Every partition's
+offset is then added from a table with one row per partition; it is bounded by the
+partition count, so broadcasting it is safe.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,10 +41,11 @@ def with_positions(
     """Add ``out_col``: the 0-based position of each row in ``order``, without gaps.
 
     ``order`` must be a unique key of ``df``; ties would be numbered arbitrarily.  The
-    returned frame is backed by a reliable checkpoint, so positions never change when
-    a lost partition is recomputed.
+    returned frame reads a table written once under the checkpoint folder, so positions
+    never change when a lost partition is recomputed.
     """
-    ensure_checkpoint_dir(df.sparkSession)
+    spark = df.sparkSession
+    folder = os.path.join(ensure_checkpoint_dir(spark), "holdwise-ordered", uuid.uuid4().hex)
     n = _partitions(df, partitions)
     order = list(order)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
@@ -48,7 +53,8 @@ def with_positions(
     tagged = ranged.withColumn(_PID, pid).withColumn(
         _LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID), 33)
     )
-    stored = tagged.checkpoint(eager=True)
+    tagged.write.parquet(folder)
+    stored = spark.read.parquet(folder)
     counts = stored.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PID, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
