@@ -620,6 +620,46 @@ FROM lng l JOIN fills f ON l.feature = f.feature GROUP BY l.feature""",
 )
 
 
+_DESIGN_NUMERIC = NUMERIC8 + ["seq_month", "seq_dayofweek", "seq_start_hour", "is_weekend"]
+ASSEMBLE_FEATURES = _with(
+    PREP
+    + [
+        "nl AS (SELECT SEQ_ID, split, feature, CASE WHEN isnan(v) THEN NULL ELSE v END AS v FROM (SELECT SEQ_ID, split, "
+        + ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _DESIGN_NUMERIC)
+        + " FROM split_rows) UNPIVOT INCLUDE NULLS (v FOR feature IN (" + ", ".join(_DESIGN_NUMERIC) + ")))",
+        "fills AS (SELECT feature, median(v) AS fill FROM nl WHERE split = 'train' GROUP BY feature HAVING count(v) > 0)",
+        """scales AS (SELECT l.feature, avg(coalesce(l.v, f.fill)) AS mean,
+                  CASE WHEN stddev_pop(coalesce(l.v, f.fill)) = 0 THEN 1.0 ELSE stddev_pop(coalesce(l.v, f.fill)) END AS scale
+           FROM nl l JOIN fills f ON l.feature = f.feature WHERE l.split = 'train' GROUP BY l.feature)""",
+        "num_order AS (SELECT * FROM (VALUES "
+        + ", ".join(f"('{c}', {i})" for i, c in enumerate(_DESIGN_NUMERIC))
+        + ") t(feature, ord))",
+        """num_pos AS (SELECT o.feature, CAST(row_number() OVER (ORDER BY o.ord) - 1 AS INTEGER) AS position
+            FROM num_order o JOIN fills f ON o.feature = f.feature)""",
+        "cl AS (SELECT SEQ_ID, split, feature, v FROM (SELECT SEQ_ID, split, "
+        + ", ".join(CATS)
+        + " FROM split_rows) UNPIVOT INCLUDE NULLS (v FOR feature IN (" + ", ".join(CATS) + ")))",
+        """modes AS (SELECT feature, arg_min(v, (-n, v)) AS mode
+          FROM (SELECT feature, v, count(*) AS n FROM cl WHERE split = 'train' AND v IS NOT NULL GROUP BY feature, v)
+          GROUP BY feature)""",
+        """vocab AS (SELECT feature, v AS category, row_number() OVER (PARTITION BY feature ORDER BY v) - 1 AS slot
+          FROM (SELECT DISTINCT feature, v FROM cl WHERE split = 'train' AND v IS NOT NULL))""",
+        "cat_order AS (SELECT * FROM (VALUES " + ", ".join(f"('{c}', {i})" for i, c in enumerate(CATS)) + ") t(feature, ord))",
+        """cat_offset AS (
+  SELECT o.feature, (SELECT count(*) FROM num_pos)
+         + coalesce(sum(coalesce(s.n, 0)) OVER (ORDER BY o.ord ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS off
+  FROM cat_order o LEFT JOIN (SELECT feature, count(*) AS n FROM vocab GROUP BY feature) s ON o.feature = s.feature)""",
+    ],
+    """SELECT l.SEQ_ID, p.position, 'num__' || l.feature AS feature, (coalesce(l.v, f.fill) - s.mean) / s.scale AS value
+FROM nl l JOIN fills f ON l.feature = f.feature JOIN scales s ON l.feature = s.feature JOIN num_pos p ON l.feature = p.feature
+UNION ALL
+SELECT c.SEQ_ID, CAST(o.off + v.slot AS INTEGER), 'cat__' || c.feature || '_' || v.category, 1.0
+FROM cl c LEFT JOIN modes m ON c.feature = m.feature
+JOIN vocab v ON v.feature = c.feature AND v.category = coalesce(c.v, m.mode)
+JOIN cat_offset o ON o.feature = c.feature""",
+)
+
+
 def sql_equivalents() -> dict[str, str]:
     """Job name -> DuckDB SQL, for every job whose result SQL can state exactly."""
     return {
@@ -688,4 +728,5 @@ def sql_equivalents() -> dict[str, str]:
         "classification_report": CLASSIFICATION_REPORT,
         "model_comparison": MODEL_COMPARISON,
         "standardize": STANDARDIZE,
+        "assemble_features": ASSEMBLE_FEATURES,
     }
