@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(master: str | None = None, app_name: str = "holdwise", **conf) -> SparkSession:
@@ -14,7 +15,9 @@ def build_session(master: str | None = None, app_name: str = "holdwise", **conf)
 
     Adaptive execution stays on so that joins against small derived tables turn into
     broadcasts at run time when their measured size allows it, and skewed shuffle
-    partitions are split.
+    partitions are split.  Streaming state (the request ids seen so far, which grow
+    with the stream) lives in RocksDB rather than on the JVM heap, with changelog
+    checkpointing so each micro-batch uploads only what changed.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -25,6 +28,8 @@ def build_session(master: str | None = None, app_name: str = "holdwise", **conf)
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     defaults.update(conf)
     for key, value in defaults.items():
