@@ -113,6 +113,37 @@ def confusion(df: DataFrame, groups: Sequence[str], y: str = "y_true", pred: str
     )
 
 
+def calibration(
+    df: DataFrame, groups: Sequence[str], bins: int = 10, y: str = "y_true", s: str = "p_spoilage"
+) -> DataFrame:
+    """Observed spoilage rate against mean predicted probability in equal-width score bins.
+
+    Bin ``b`` holds scores in ``[b / bins, (b + 1) / bins)``; a score of exactly 1 (or
+    outside ``[0, 1]``) falls in the nearest end bin.  Only bins that hold rows are
+    listed.  One grouped aggregate, combined on the map side, so a bin or model holding
+    most of the rows costs no more than any other.
+    """
+    if bins < 1:
+        raise ValueError("bins must be at least 1")
+    p = F.col(s).cast("double")
+    b = F.least(F.greatest(F.floor(p * F.lit(float(bins))), F.lit(0)), F.lit(bins - 1)).cast("int")
+    per_bin = df.groupBy(*groups, b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum(F.col(y).cast("long")).alias("n_spoiled"),
+        F.avg(p).alias("mean_predicted"),
+    )
+    return per_bin.select(
+        *groups,
+        "bin",
+        (F.col("bin").cast("double") / F.lit(float(bins))).alias("lower"),
+        ((F.col("bin") + 1).cast("double") / F.lit(float(bins))).alias("upper"),
+        "n_rows",
+        "n_spoiled",
+        "mean_predicted",
+        (F.col("n_spoiled").cast("double") / F.col("n_rows").cast("double")).alias("observed_rate"),
+    )
+
+
 def classification_report(cm: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per-class precision, recall, F1 and support, plus accuracy, macro and weighted means.
 

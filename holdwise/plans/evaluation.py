@@ -69,3 +69,13 @@ def approx_roc_auc(spark: SparkSession, base: str) -> DataFrame:
 def roc_auc_by_month(spark: SparkSession, base: str) -> DataFrame:
     rows = _test_rows(spark, base).withColumn("month", F.trunc(F.col(S.START_TS).cast("date"), "month"))
     return metrics.areas(rows, [MODEL, "month"]).select(MODEL, "month", "n_rows", "n_pos", "roc_auc")
+
+
+def calibration_by_bin(spark: SparkSession, base: str) -> DataFrame:
+    """How well each model's held-out probabilities match observed spoilage, per score tenth.
+
+    The hold policies price expected disruption directly from the probability, so a
+    model that is well ranked (high ROC area) but over- or under-confident still
+    recommends the wrong holds; this table shows where.
+    """
+    return metrics.calibration(_test_rows(spark, base), [MODEL])

@@ -620,6 +620,14 @@ FROM lng l JOIN fills f ON l.feature = f.feature GROUP BY l.feature""",
 )
 
 
+CALIBRATION_BY_BIN = _with(
+    SCORING,
+    """SELECT model_name, bin, CAST(bin AS DOUBLE) / 10.0 AS lower, CAST(bin + 1 AS DOUBLE) / 10.0 AS upper,
+       count(*) AS n_rows, sum(y_true) AS n_spoiled, avg(p_spoilage) AS mean_predicted,
+       CAST(sum(y_true) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS observed_rate
+FROM (SELECT *, CAST(least(greatest(floor(p_spoilage * 10.0), 0), 9) AS INTEGER) AS bin FROM scored WHERE split = 'test')
+GROUP BY model_name, bin""",
+)
 _DESIGN_NUMERIC = NUMERIC8 + ["seq_month", "seq_dayofweek", "seq_start_hour", "is_weekend"]
 ASSEMBLE_FEATURES = _with(
     PREP
@@ -729,4 +737,5 @@ def sql_equivalents() -> dict[str, str]:
         "model_comparison": MODEL_COMPARISON,
         "standardize": STANDARDIZE,
         "assemble_features": ASSEMBLE_FEATURES,
+        "calibration_by_bin": CALIBRATION_BY_BIN,
     }

@@ -177,3 +177,32 @@ def test_grid_weights_are_configurable(three):
     w = GridWeights(severity_base=2.0)
     sev = values(policy.with_grid_severity(three, w), "severity_proxy")
     assert sev[3] == pytest.approx(2.0)
+
+
+def test_calibration_bins(spark):
+    # Scores on bin edges, at 0 and 1, outside [0, 1], and two models.
+    rows = [
+        ("a", 0.0, 0),
+        ("a", 0.05, 1),
+        ("a", 0.3, 1),
+        ("a", 0.39, 0),
+        ("a", 1.0, 1),
+        ("a", 1.2, 1),
+        ("a", -0.1, 0),
+        ("b", 0.95, 1),
+    ]
+    df = spark.createDataFrame(rows, "model_name string, p_spoilage double, y_true int")
+    got = {
+        (r["model_name"], r["bin"]): (r["lower"], r["upper"], r["n_rows"], r["n_spoiled"], r["mean_predicted"], r["observed_rate"])
+        for r in metrics.calibration(df, ["model_name"]).collect()
+    }
+    assert set(got) == {("a", 0), ("a", 3), ("a", 9), ("b", 9)}
+    assert got[("a", 0)][:4] == (0.0, 0.1, 3, 1)
+    assert got[("a", 0)][4] == pytest.approx((0.0 + 0.05 - 0.1) / 3)
+    assert got[("a", 0)][5] == pytest.approx(1 / 3)
+    assert got[("a", 3)][:4] == (0.3, 0.4, 2, 1)
+    assert got[("a", 9)][:4] == (0.9, 1.0, 2, 2)
+    assert got[("a", 9)][4] == pytest.approx(1.1)
+    assert got[("b", 9)][2:] == (1, 1, 0.95, 1.0)
+    with pytest.raises(ValueError):
+        metrics.calibration(df, ["model_name"], bins=0)
