@@ -5,7 +5,8 @@ from approximate quantiles, run the window inside each bucket, and add per-bucke
 offsets from a small table with one row per (group, bucket).  Boundaries are literals in
 the plan, so bucket assignment is a deterministic function of the row; they only affect
 balance, never the result.  Keys must be unique within a group (aggregate first), which
-also means a hot value cannot overload a bucket.
+also means a hot value cannot overload a bucket.  The ordered input is stored once before
+the boundaries are chosen, so the upstream plan runs once rather than once per pass.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdwise.operators.staging import stage
+
 _BUCKET = "_bucket"
 
 
@@ -55,7 +58,8 @@ def running_totals(
     """
     groups = list(groups)
     key = "_order_key"
-    keyed = df.withColumn(key, F.col(order_col).cast("double"))
+    # Stored once: the boundary pass and the window pass both read this copy.
+    keyed = stage(df.withColumn(key, F.col(order_col).cast("double")), "running-totals")
     splits = quantile_splits(keyed, key, bucket_count(df))
     bucketed = add_bucket(keyed, key, splits)
     totals = bucketed.groupBy(*groups, _BUCKET).agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
