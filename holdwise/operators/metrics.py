@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdwise.operators.staging import stage
 from holdwise.operators.stats import add_bucket, quantile_splits, running_totals
 
 
@@ -83,10 +84,15 @@ def approx_roc_auc(
     """ROC area from scores grouped into quantile bins (ties within a bin get half credit).
 
     Only one row per (group, bin) survives the aggregation, so the running sums are a
-    small window per group.  Counts are exact.
+    small window per group.  Counts are exact.  The narrow (group, label, score) input is
+    stored once, so the boundary pass and the binning pass do not both recompute the
+    joins upstream.
     """
     groups = list(groups)
-    base = df.select(*groups, F.col(y).cast("long").alias("_y"), F.col(s).cast("double").alias("_s"))
+    base = stage(
+        df.select(*groups, F.col(y).cast("long").alias("_y"), F.col(s).cast("double").alias("_s")),
+        "approx-roc",
+    )
     binned = add_bucket(base, "_s", quantile_splits(base, "_s", bins), "_bin")
     per_bin = binned.groupBy(*groups, "_bin").agg(
         F.sum("_y").alias("pos"), F.sum(1 - F.col("_y")).alias("neg")
