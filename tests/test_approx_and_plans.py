@@ -101,3 +101,23 @@ def test_narrow_scans(spark, base):
     plan = _plan(preparation.normalize_start_hour(spark, base))
     scan = [line for line in plan.splitlines() if line.startswith("ReadSchema")][0]
     assert "SEQ_START" in scan and "FLIGHT_PATTERN" not in scan
+
+
+def test_running_totals_read_a_stored_copy(spark):
+    from holdwise.operators.stats import running_totals
+
+    # Per-value counts built through a join, with tied and null-keyed rows on the left.
+    left = spark.range(200).select((F.col("id") % 37).cast("double").alias("v"), (F.col("id") % 3).alias("k"))
+    left = left.unionByName(spark.createDataFrame([(None, 1)], "v double, k long"))
+    keys = spark.range(3).withColumnRenamed("id", "k")
+    counts = left.join(keys, "k").where(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+    out = running_totals(counts, [], "v", ["c"])
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "Range" not in plan
+    got = sorted((r["v"], r["cum_c"]) for r in out.collect())
+    rows = sorted((r["v"], r["c"]) for r in counts.collect())
+    running, expected = 0, []
+    for v, c in rows:
+        running += c
+        expected.append((v, running))
+    assert got == expected
