@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import pytest
 from pyspark.sql import functions as F
 
@@ -206,3 +207,59 @@ def test_calibration_bins(spark):
     assert got[("b", 9)][2:] == (1, 1, 0.95, 1.0)
     with pytest.raises(ValueError):
         metrics.calibration(df, ["model_name"], bins=0)
+
+
+def test_recommendation_matches_pricing_every_hold(three):
+    # Request costs chosen to stress the bound: negative and NaN delay, negative and very
+    # large disruption, a risk above 1, a null risk and a long allowed hold.
+    cases = [
+        (100.0, 3000.0, 15),
+        (0.0, 3000.0, 400),
+        (-50.0, 3000.0, 400),
+        (100.0, 1.0e6, 400),
+        (100.0, -3000.0, 400),
+        (float("nan"), 3000.0, 40),
+        (-1000.0, 5.0e5, 400),
+    ]
+    reqs = None
+    for i, (delay, disruption, max_hold) in enumerate(cases):
+        part = three.withColumns(
+            {
+                "case": F.lit(i),
+                "delay_cost_per_min": F.lit(delay),
+                "disruption_cost": F.lit(disruption),
+                "max_hold": F.lit(max_hold),
+            }
+        )
+        reqs = part if reqs is None else reqs.unionByName(part)
+    reqs = reqs.unionByName(
+        reqs.where(F.col("case") == 3).withColumns({"case": F.lit(99), "p_spoilage": F.lit(1.7)})
+    ).unionByName(reqs.where(F.col("case") == 0).withColumns({"case": F.lit(98), "p_spoilage": F.lit(None).cast("double")}))
+    got = recommend(reqs)
+    every = F.transform(
+        F.sequence(F.lit(0), F.col("max_hold_used")),
+        lambda h: F.struct(
+            C.grid_cost(F.col("p_spoilage"), F.col("beta_proxy"), F.col("severity_proxy"), h,
+                        F.col("delay_used"), F.col("disruption_used")).alias("cost"),
+            h.alias("hold"),
+        ),
+    )
+    full = got.withColumn("_best", C.cheapest(every))
+    rows = full.select("case", "SEQ_ID", "status", "recommended_hold", "recommended_cost", "_best").collect()
+    assert len(rows) == 3 * (len(cases) + 2)
+    for r in rows:
+        if r["status"] != "ok":
+            assert r["recommended_hold"] is None
+            continue
+        assert r["recommended_hold"] == r["_best"]["hold"], (r["case"], r["SEQ_ID"])
+        same = r["recommended_cost"] == r["_best"]["cost"] or (math.isnan(r["recommended_cost"]) and math.isnan(r["_best"]["cost"]))
+        assert same, (r["case"], r["SEQ_ID"])
+
+
+def test_recommendation_with_a_very_long_allowed_hold(three):
+    reqs = three.withColumns({"delay_cost_per_min": F.lit(100.0), "disruption_cost": F.lit(3000.0)})
+    short = recommend(reqs.withColumn("max_hold", F.lit(60)))
+    long = recommend(reqs.withColumn("max_hold", F.lit(2_000_000_000)))
+    a = {r["SEQ_ID"]: (r["recommended_hold"], r["recommended_cost"]) for r in short.collect()}
+    b = {r["SEQ_ID"]: (r["recommended_hold"], r["recommended_cost"]) for r in long.collect()}
+    assert a == b
