@@ -3,7 +3,8 @@
 1. Documents with equal sets are grouped by a digest of the set; one of each group goes on.
 2. MinHash values make two small collections of half keys.  Each pair of half keys, one from
    either collection, is the key of one hash table, so m * m tables cost 2 * m half keys.
-   Alike documents share a key in some table with near certainty.
+   Alike documents share a key in some table with near certainty.  Rows are dealt by the
+   first half, which serves m tables at once, and their second halves are compared there.
 3. Within a table's bucket, a short sketch of the MinHash values drops pairs that only met by
    chance.  What is left connects documents into candidate clusters.
 4. Each cluster's links are confirmed on the full sets, and the confirmed links alone decide
@@ -29,6 +30,7 @@ VALUES_PER_KEY = 2
 # Four bits of each MinHash value; alike documents differ in few of the 32 values.
 MOST_DIFFERENT = 16
 SHINGLES_PER_BLOCK = 2_000_000
+FILTER_BITS = 1 << 25
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -98,8 +100,14 @@ def _different(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.bitwise_count(x & np.uint64(0x1111111111111111)).sum(axis=-1)
 
 
-def bucket_links(ids: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Links that connect all of a bucket whose sketches are alike, directly or by others.
+def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether rows (second half keys, sketch) share a table key and have alike sketches."""
+    near = _different(a[..., HALF_KEYS:], b[..., HALF_KEYS:]) <= MOST_DIFFERENT
+    return near & (a[..., :HALF_KEYS] == b[..., :HALF_KEYS]).any(axis=-1)
+
+
+def bucket_links(ids: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links that connect all alike rows of a bucket, directly or by others.
 
     A search from row to row: each row is compared with those not reached yet, so a bucket
     of alike documents takes one comparison each.
@@ -109,7 +117,7 @@ def bucket_links(ids: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[np.nda
         reached, left = [left[0]], left[1:]
         while reached and len(left):
             row = reached.pop()
-            near = _different(sketches[left], sketches[row]) <= MOST_DIFFERENT
+            near = _alike(rows[left], rows[row])
             if near.any():
                 yield np.full(int(near.sum()), ids[row]), ids[left[near]]
                 reached.extend(left[near].tolist())
@@ -122,50 +130,43 @@ def candidate_links(signed: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: list[np.ndarray] = []  # rows of the last key so far; it may go on in the next batch
-        found: list[tuple[np.ndarray, np.ndarray]] = []
 
-        def close(rows: np.ndarray) -> None:
-            """Link the buckets of ``rows`` (key, id, sketch, sketch), sorted by key."""
+        def links(rows: np.ndarray) -> pa.RecordBatch:
+            """Link the buckets of ``rows`` (key, id, second half keys, sketch), sorted by key."""
             starts = np.flatnonzero(np.concatenate(([True], rows[1:, 0] != rows[:-1, 0])))
             sizes = np.diff(np.append(starts, len(rows)))
             head = np.repeat(starts, sizes)
-            alike = _different(rows[:, 2:], rows[head, 2:]) <= MOST_DIFFERENT
+            alike = _alike(rows[:, 2:], rows[head, 2:])
             others = np.flatnonzero(alike & (head != np.arange(len(rows))))
-            found.append((rows[head[others], 1], rows[others, 1]))
+            found = [(rows[head[others], 1], rows[others, 1])]
             # Buckets whose first row isn't like all the others need the full search.
-            open_ones = np.logical_and.reduceat(alike, starts)
-            for k in np.flatnonzero(~open_ones & (sizes > 2)):
+            for k in np.flatnonzero(~np.logical_and.reduceat(alike, starts) & (sizes > 2)):
                 part = rows[starts[k] : starts[k] + sizes[k]]
                 found.extend(bucket_links(part[:, 1], part[:, 2:]))
-
-        def links() -> pa.RecordBatch:
-            a, b = (np.concatenate([f[k] for f in found] or [np.zeros(0, np.uint64)]).view(np.int64) for k in (0, 1))
+            a, b = (np.concatenate([f[k] for f in found]).view(np.int64) for k in (0, 1))
             pairs = np.unique(np.stack((np.minimum(a, b), np.maximum(a, b)), axis=1), axis=0)
             pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-            found.clear()
             return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], schema=types)
 
         for batch in batches:
             if not batch.num_rows:
                 continue
             rows = np.stack([c.to_numpy().view(np.uint64) for c in batch.columns], axis=1)
-            last = int(np.searchsorted(rows[:, 0].view(np.int64), rows[-1, 0].view(np.int64)))
+            last = int(np.argmax(rows[:, 0] == rows[-1, 0]))
             if last or (kept and kept[0][0, 0] != rows[0, 0]):
-                close(np.concatenate([*kept, rows[:last]]))
+                yield links(np.concatenate([*kept, rows[:last]]))
                 kept = []
             kept.append(rows[last:])
-            if sum(len(a) for a, _ in found) > 500_000:
-                yield links()
         if kept:
-            close(np.concatenate(kept))
-        yield links()
+            yield links(np.concatenate(kept))
 
-    halves = signed.select("id", "sketch", F.posexplode("left").alias("i", "a"), "right")
-    tables = halves.select("id", "sketch", "i", "a", F.posexplode("right").alias("j", "b"))
-    keys = tables.select(
-        F.xxhash64("i", "a", "j", "b").alias("key"), "id", F.get("sketch", F.lit(0)).alias("s0"), F.get("sketch", F.lit(1)).alias("s1")
+    dealt = signed.select("id", "right", "sketch", F.posexplode("left").alias("table", "half"))
+    rows = dealt.select(
+        F.xxhash64("table", "half").alias("key"), "id",
+        *[F.get("right", F.lit(k)).alias(f"right{k}") for k in range(HALF_KEYS)],
+        *[F.get("sketch", F.lit(k)).alias(f"sketch{k}") for k in range(2)],
     )
-    return keys.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long").distinct()
+    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -174,17 +175,19 @@ def components(links: DataFrame) -> DataFrame:
     Each round takes the smallest label among neighbours, then the label of that label, so
     long chains halve.  Rounds are stored, which keeps plans short and survives lost executors.
     """
-    both = stage(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), "links")
-    labels = stage(both.groupBy(F.col("a").alias("id")).agg(F.least("id", F.min("b")).alias("component")), "labels")
+    links = stage(links.select("a", "b").distinct(), "links")
+    back, own = links.select(F.col("b").alias("a"), F.col("a").alias("b")), F.explode(F.array("a", "b"))
+    both = links.union(back).union(links.select(own.alias("a")).distinct().select("a", F.col("a").alias("b")))
+    both = stage(both, "links")
+    labels, total = stage(both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("component")), "labels"), None
     while True:
-        near = both.join(labels, F.col("b") == F.col("id")).groupBy(F.col("a").alias("id")).agg(F.min("component").alias("near"))
-        moved = labels.join(near, "id").select("id", "component", F.least("component", "near").alias("next"))
-        jump = labels.select(F.col("id").alias("next"), F.col("component").alias("beyond"))
-        moved = stage(moved.join(jump, "next").select("id", "component", F.least("next", "beyond").alias("next")), "labels")
-        done = moved.where("next < component").isEmpty()
-        labels = moved.select("id", F.col("next").alias("component"))
-        if done:
+        # Labels only ever fall, so an unchanged sum means that none has changed.
+        before, total = total, labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
+        if total == before:
             return labels
+        near = both.join(labels, F.col("b") == F.col("id")).groupBy("a").agg(F.min("component").alias("near"))
+        jump = near.join(labels, F.col("near") == F.col("id"))
+        labels = stage(jump.select(F.col("a").alias("id"), "component"), "labels")
 
 
 def exact_links(ids: list[int], sets: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
@@ -219,6 +222,26 @@ def exact_links(ids: list[int], sets: list[np.ndarray], similarity: float) -> li
                 group[group == group[x]] = group[d]
 
 
+def only_members(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``docs`` (id, text) without most rows whose id isn't in ``members``.
+
+    A bitmap of fixed size, with a bit set for each member's hash, goes to the documents.  A
+    few others pass it, and the join that follows drops them.
+    """
+    bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    words = members.select(bit.alias("bit")).selectExpr("bit div 64 as word", "shiftleft(1L, int(bit % 64)) as bits")
+    words = words.groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas()
+    bitmap = np.zeros(FILTER_BITS // 64, dtype=np.int64)
+    bitmap[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = batch.column(2).to_numpy()
+            yield batch.filter(pa.array((bitmap[bits >> 6] >> (bits & 63) & 1).astype(bool))).select([0, 1])
+
+    return docs.select("id", "text", bit.alias("bit")).mapInArrow(run, "id long, text string")
+
+
 def confirmed_links(docs: DataFrame, clusters: DataFrame, width: int, similarity: float) -> DataFrame:
     """(a, b) links inside ``clusters`` (id, component, n_shingles) that hold on the full sets.
 
@@ -240,7 +263,7 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, width: int, similarity
         F.array_except(F.sequence(F.lit(0), F.col("blocks") - 1), F.array(own))))
     placed = placed.select("id", "component", own.alias("own"), other.alias("other"))
     placed = placed.select("id", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    met = docs.join(placed, "id").groupBy("component", "low", "high")
+    met = only_members(docs, clusters).join(placed, "id").groupBy("component", "low", "high")
     return met.applyInArrow(run, "a long, b long")
 
 
