@@ -30,6 +30,13 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def _toss(labels: np.ndarray) -> np.ndarray:
+    one = labels.dtype.type(1)
+    bits = labels[1:] ^ labels[:-1]
+    place = np.bitwise_count((bits & (~bits + one)) - one).astype(labels.dtype)
+    return np.concatenate((labels[:1] & one, place + place + ((labels[1:] >> place) & one)))
+
+
 def parse(symbols: np.ndarray) -> np.ndarray:
     """Names of the phrases that ``symbols`` falls into."""
     # A run of equal symbols becomes one symbol, so that neighbours always differ.
@@ -41,13 +48,11 @@ def parse(symbols: np.ndarray) -> np.ndarray:
     n = len(symbols)
     if n < 3:
         return _mix(np.array([_fold(symbols)], dtype=np.uint64))
-    # Coin tossing: the lowest bit that differs from the symbol before, and its value.
-    labels = symbols
-    for _ in range(4):
-        bits = labels[1:] ^ labels[:-1]
-        place = np.bitwise_count((bits & (~bits + np.uint64(1))) - np.uint64(1)).astype(np.uint64)
-        tossed = 2 * place + ((labels[1:] >> place) & np.uint64(1))
-        labels = np.concatenate((labels[:1] & np.uint64(1), tossed))
+    # Coin tossing: the lowest bit that differs from the symbol before, and its value.  The
+    # first toss leaves labels below 128, so the other tosses work on single bytes.
+    labels = _toss(symbols).astype(np.uint8)
+    for _ in range(3):
+        labels = _toss(labels)
     peak = (labels[1:-1] > labels[:-2]) & (labels[1:-1] >= labels[2:])
     start = np.concatenate(([0], np.flatnonzero(peak) + 1))
     inside = np.arange(n, dtype=np.uint64) - np.repeat(start, np.diff(np.append(start, n))).astype(np.uint64)
@@ -74,7 +79,8 @@ def fingerprint(text: str, size: int = 64, skip: int = 1, levels: int = 4) -> st
             found.append(names)
         if len(names) < 3:
             break
-    names = np.unique(np.concatenate(found or [names]) >> np.uint64(32))[:size]
+    names = np.sort((np.concatenate(found or [names]) >> np.uint64(32)).astype(np.uint32))
+    names = names[np.concatenate(([True], names[1:] != names[:-1]))][:size]
     return names.astype(">u4").tobytes().hex()
 
 
