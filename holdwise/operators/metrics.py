@@ -74,6 +74,28 @@ def areas(df: DataFrame, groups: Sequence[str], y: str = "y_true", s: str = "p_s
     return _areas(threshold_table(df, groups, y, s), groups)
 
 
+def two_class_only(areas: DataFrame) -> DataFrame:
+    """Null the precision-recall area too where a group has one class only."""
+    return areas.withColumn("pr_auc", F.when(F.col("roc_auc").isNotNull(), F.col("pr_auc")))
+
+
+def _group_bins(base: DataFrame, groups: list[str], bins: int) -> DataFrame:
+    """Add ``_bin``: the place of ``_s`` among its own group's quantiles.
+
+    The quantiles form blocks; a score is compared with the blocks' last values, then inside
+    one block.
+    """
+    width = int(bins**0.5)
+    shares = F.array(*[F.lit((k + 1) / bins) for k in range(bins)])
+    cuts = base.groupBy(*groups).agg(F.percentile_approx("_s", shares, F.lit(10 * bins)).alias("_cuts"))
+    lasts = F.transform(F.sequence(F.lit(1), F.lit(bins // width)), lambda k: F.get("_cuts", k * width - 1))
+    near = base.join(cuts.withColumn("_lasts", lasts), groups)
+    near = near.withColumn("_block", F.size(F.filter("_lasts", lambda c: c < F.col("_s"))))
+    inside = F.slice("_cuts", F.col("_block") * width + 1, F.lit(width))
+    near = near.withColumn("_bin", F.col("_block") * width + F.size(F.filter(inside, lambda c: c < F.col("_s"))))
+    return near.drop("_cuts", "_lasts", "_block")
+
+
 def approx_roc_auc(
     df: DataFrame,
     groups: Sequence[str],
@@ -81,7 +103,7 @@ def approx_roc_auc(
     s: str = "p_spoilage",
     bins: int = 4096,
 ) -> DataFrame:
-    """ROC area from scores grouped into quantile bins (ties within a bin get half credit).
+    """ROC area from scores in quantile bins of their own group (ties in a bin get half credit).
 
     Only one row per (group, bin) survives the aggregation, so the running sums are a
     small window per group.  Counts are exact.  The narrow (group, label, score) input is
@@ -93,7 +115,7 @@ def approx_roc_auc(
         df.select(*groups, F.col(y).cast("long").alias("_y"), F.col(s).cast("double").alias("_s")),
         "approx-roc",
     )
-    binned = add_bucket(base, "_s", quantile_splits(base, "_s", bins), "_bin")
+    binned = _group_bins(base, groups, bins)
     per_bin = binned.groupBy(*groups, "_bin").agg(
         F.sum("_y").alias("pos"), F.sum(1 - F.col("_y")).alias("neg")
     )
@@ -248,7 +270,7 @@ def pr_points(df: DataFrame, groups: Sequence[str], y: str = "y_true", s: str =
 
 def evaluate_classifier(df: DataFrame, group: str = "model_name", split: str = "split") -> DataFrame:
     """Train and test areas and the test confusion counts per group, one row per group."""
-    a = areas(df, [group, split])
+    a = two_class_only(areas(df, [group, split]))
     test_cm = confusion(df.where(F.col(split) == "test"), [group])
     groups = df.select(group).distinct()
 

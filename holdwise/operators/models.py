@@ -11,6 +11,7 @@ stage, and the whole ``PipelineModel`` is saved and loaded as one unit.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
@@ -191,10 +192,14 @@ def save_model(model: PipelineModel, folder: str, name: str) -> str:
 
 
 def load_first(spark: SparkSession, candidates: Sequence[str]) -> tuple[PipelineModel, str]:
-    """Load the first candidate location that holds a saved pipeline; fail naming all of them."""
+    """Load the first candidate location that exists; fail naming all of them if none does.
+
+    A model that is there but can't be read is an error, not a missing one.
+    """
     for path in candidates:
         try:
             return PipelineModel.load(path), path
-        except Exception:
-            continue
+        except Exception as problem:
+            if not re.search("Input path does not exist|PATH_NOT_FOUND", str(problem)):
+                raise
     raise FileNotFoundError("no saved model found; looked in: " + ", ".join(candidates))

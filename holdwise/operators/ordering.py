@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdwise import schema as S
+from holdwise.operators.staging import stage
 from holdwise.session import ensure_checkpoint_dir
 
 _PID = "_part"
@@ -84,6 +85,34 @@ def label_split(positioned: DataFrame, test_size: float = 0.2, pos_col: str = S.
     )
 
 
+def split_boundary(rows: DataFrame, test_size: float = 0.2) -> tuple | None:
+    """The (``start_ts``, ``SEQ_ID``) of the first test row in time order; None without one.
+
+    Rows are counted per start time, which is a small table, and only the rows that share
+    the start time at the cut are put in order.
+    """
+    per_time = stage(rows.groupBy(S.START_TS).agg(F.count(F.lit(1)).alias("_n")), "start-times")
+    total = per_time.agg(F.sum("_n")).first()[0] or 0
+    cut = int(total * (1.0 - float(test_size)))
+    before = F.sum("_n").over(Window.orderBy(S.START_TS)) - F.col("_n")
+    at = per_time.withColumn("_before", before).where((F.col("_before") <= cut) & (cut < F.col("_before") + F.col("_n")))
+    found = at.first()
+    if found is None:
+        return None
+    tied = rows.where(F.col(S.START_TS) == F.lit(found[S.START_TS]).cast(rows.schema[S.START_TS].dataType)).select(S.SEQ_ID)
+    place = with_positions(tied, [S.SEQ_ID], "_place").where(F.col("_place") == cut - found["_before"])
+    return found[S.START_TS], place.first()[S.SEQ_ID]
+
+
+def split_at(rows: DataFrame, boundary: tuple | None) -> DataFrame:
+    """Add ``split``: ``test`` from the boundary row on, ``train`` before it."""
+    if boundary is None:
+        return rows.withColumn(S.SPLIT, F.lit("train"))
+    start = F.lit(boundary[0]).cast(rows.schema[S.START_TS].dataType)
+    later = (F.col(S.START_TS) > start) | ((F.col(S.START_TS) == start) & (F.col(S.SEQ_ID) >= boundary[1]))
+    return rows.withColumn(S.SPLIT, F.when(later, F.lit("test")).otherwise(F.lit("train")))
+
+
 def top_k(df: DataFrame, order: Sequence[str | Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order`` (Spark plans this as a per-partition top-k)."""
     return df.orderBy(*order).limit(int(k))

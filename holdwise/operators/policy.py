@@ -32,7 +32,6 @@ from holdwise.settings import (
 )
 
 SHORT_LEG = "MIN_FLYTIME_PER_LEG"
-MAX_CASES = 10_000
 
 
 def hold_name(h) -> str:
@@ -210,11 +209,8 @@ def cost_curve(
 
 
 def cases_table(cases: DataFrame) -> DataFrame:
-    """Cost cases with a checked size bound, ready to broadcast."""
-    n = cases.limit(MAX_CASES + 1).count()
-    if n > MAX_CASES:
-        raise ValueError(f"more than {MAX_CASES} cost cases; split the sweep")
-    return F.broadcast(cases)
+    """Cost cases, to be met by every scored row; Spark broadcasts them when they are few."""
+    return cases
 
 
 def sweep_decisions(

@@ -70,6 +70,15 @@ def coerce_numeric(df: DataFrame, columns=S.STORED_NUMERIC + S.EXTRA_NUMERIC, de
     return df.withColumns(out)
 
 
+def clean_rows(current: DataFrame) -> DataFrame:
+    """Current records cleaned row by row; steps whose column is absent are skipped.
+
+    Nothing is sorted or stored, so filters and column pruning reach the scan.
+    """
+    out = clean_categories(drop_undated(parse_dates(current)))
+    return create_target(out) if S.OUTCOME_COL in current.columns else out
+
+
 def preprocess(current: DataFrame, partitions: int | None = None) -> DataFrame:
     """Clean current records and number them in time order.
 
@@ -77,7 +86,7 @@ def preprocess(current: DataFrame, partitions: int | None = None) -> DataFrame:
     and adds ``row_pos``, the gap-free position by (``start_ts``, ``SEQ_ID``).  The
     result is checkpointed, so it is a stable table for every later step.
     """
-    cleaned = clean_categories(create_target(drop_undated(parse_dates(current))))
+    cleaned = clean_rows(current)
     ordered_cols = [c for c in S.CLEAN_COLUMNS if c != S.ROW_POS and c in cleaned.columns]
     extra = [c for c in cleaned.columns if c not in ordered_cols and c != S.DATE_COL]
     cleaned = cleaned.select(*ordered_cols, *extra)

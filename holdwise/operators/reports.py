@@ -144,7 +144,10 @@ def approx_leakage_quartiles(clean: DataFrame, accuracy: int = 10_000) -> DataFr
 
 def first_outcomes(clean: DataFrame, k: int = 5) -> DataFrame:
     """Outcome text and spoiled hours of the first ``k`` rows in time order."""
-    return top_k(clean.select(S.ROW_POS, S.SEQ_ID, S.OUTCOME_COL, S.SPOILED_HRS), [S.ROW_POS], k)
+    order = [S.START_TS, S.SEQ_ID]
+    first = top_k(clean.select(S.START_TS, S.SEQ_ID, S.OUTCOME_COL, S.SPOILED_HRS), order, k)
+    place = F.row_number().over(Window.orderBy(*order)) - 1
+    return first.select(place.cast("long").alias(S.ROW_POS), S.SEQ_ID, S.OUTCOME_COL, S.SPOILED_HRS)
 
 
 def first_decisions(decisions_with_ts: DataFrame, columns: Sequence[str], k: int = 10) -> DataFrame:

@@ -12,7 +12,7 @@ from holdwise import schema as S
 from holdwise.operators import policy, reports
 from holdwise.plans import inputs
 from holdwise.plans.outputs import write_parquet
-from holdwise.settings import GridCosts
+from holdwise.settings import TRAINING_RUN, GridCosts
 from holdwise.sources import tables
 from holdwise.sources.sinks import write_csv, write_json
 
@@ -21,7 +21,7 @@ BINARY_MODEL = "forest_v1"
 
 
 def _training_costs(spark: SparkSession, base: str) -> GridCosts:
-    return inputs.cost_case(spark, base, "training_run")
+    return TRAINING_RUN
 
 
 def _grid_decisions(spark: SparkSession, base: str, keep=("SEQ_ID",)) -> DataFrame:
@@ -115,9 +115,7 @@ def benefit_by_base(spark: SparkSession, base: str) -> DataFrame:
 
 def _sweep(spark: SparkSession, base: str):
     cases = inputs.sweep_cases(spark, base)
-    holds = sorted(
-        {int(h) for r in cases.select("hold_options").limit(policy.MAX_CASES).collect() for h in r[0]}
-    )
+    holds = sorted(int(r[0]) for r in cases.select(F.explode("hold_options")).distinct().collect())
     scored = inputs.scored_test(spark, base, GRID_MODEL)
     sweep = policy.sweep_decisions(scored, cases.select("disruption_cost", "delay_cost_per_min", "hold_options"))
     return sweep, holds

@@ -58,7 +58,7 @@ def model_comparison(spark: SparkSession, base: str) -> DataFrame:
     """Areas of every model over only the test sequences that all models scored."""
     all_models = tables.risk_scores(spark, base).select(MODEL).distinct()
     common = metrics.common_rows(_test_rows(spark, base), all_models)
-    a = metrics.areas(common, [MODEL]).select(MODEL, F.col("n_rows").alias("n_common"), "roc_auc", "pr_auc")
+    a = metrics.two_class_only(metrics.areas(common, [MODEL])).select(MODEL, F.col("n_rows").alias("n_common"), "roc_auc", "pr_auc")
     return metrics.rank_by_auc(a)
 
 

@@ -1,20 +1,17 @@
 """Shared inputs of the named jobs, built from the landed tables under a base folder.
 
-The chain is: landed records -> current records -> clean rows (checkpointed, numbered
-in time order) -> modeling rows -> chronological split -> rows joined to the latest
-external scores.  Each function takes the session and the base folder.
+The chain is: landed records -> current records -> clean rows -> modeling rows ->
+chronological split -> rows joined to the latest external scores.  Each function takes the session and the base folder.
 """
 
 from __future__ import annotations
 
-import os
-from urllib.parse import urlparse
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdwise import schema as S
 from holdwise.operators import dedupe, prepare
-from holdwise.operators.ordering import label_split
+from holdwise.operators.ordering import split_at, split_boundary
 from holdwise.operators.scores import attach_scores
 from holdwise.settings import DEFAULT_SETUP, GridCosts
 from holdwise.sources import tables
@@ -33,54 +30,31 @@ def current(spark: SparkSession, base: str, columns: list[str] | None = None) ->
     return dedupe.current_sequences(trips)
 
 
-# Checkpointed clean tables of this process, keyed by application and source fingerprint.
-_CLEAN_TABLES: dict[tuple, DataFrame] = {}
-
-
-def _local_fingerprint(path: str) -> tuple | None:
-    """(file, size, mtime) of every file under a local path; None for remote paths."""
-    parsed = urlparse(path)
-    if parsed.scheme not in ("", "file"):
-        return None
-    local = parsed.path if parsed.scheme else path
-    if not os.path.exists(local):
-        return None
-    files = []
-    if os.path.isdir(local):
-        for root, _, names in os.walk(local):
-            for n in names:
-                st = os.stat(os.path.join(root, n))
-                files.append((os.path.join(root, n), st.st_size, st.st_mtime_ns))
-    else:
-        st = os.stat(local)
-        files.append((local, st.st_size, st.st_mtime_ns))
-    return tuple(sorted(files))
+def clean(spark: SparkSession, base: str) -> DataFrame:
+    """The clean rows, numbered in time order; for jobs that return the position."""
+    return prepare.preprocess(current(spark, base))
 
 
-def clean(spark: SparkSession, base: str) -> DataFrame:
-    """The clean rows, numbered in time order and checkpointed.
+def clean_rows(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
+    """The clean rows in no order, reading only ``columns`` and the start date if given."""
+    if columns is not None:
+        columns = [S.DATE_COL, *columns]
+    return prepare.clean_rows(current(spark, base, columns)).drop(S.DATE_COL)
 
-    The checkpoint is reliable storage, so within one application the same table is
-    reused by later jobs as long as the source files are unchanged (checked by size
-    and modification time for local folders; remote sources are rebuilt each time).
-    """
-    fingerprint = _local_fingerprint(tables.table_path(base, "trip_sequences"))
-    key = None if fingerprint is None else (spark.sparkContext.applicationId, fingerprint)
-    if key is not None and key in _CLEAN_TABLES:
-        return _CLEAN_TABLES[key]
-    table = prepare.preprocess(current(spark, base))
-    if key is not None:
-        _CLEAN_TABLES[key] = table
-    return table
 
+def modeling(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
+    return prepare.modeling_table(clean_rows(spark, base, columns))
 
-def modeling(spark: SparkSession, base: str) -> DataFrame:
-    return prepare.modeling_table(clean(spark, base))
 
+def split_modeling(
+    spark: SparkSession, base: str, test_size: float = DEFAULT_SETUP.test_size, columns: list[str] | None = None
+) -> DataFrame:
+    """Modeling rows with ``split`` (``train`` or ``test``).
 
-def split_modeling(spark: SparkSession, base: str, test_size: float = DEFAULT_SETUP.test_size) -> DataFrame:
-    """Modeling rows with ``split`` (``train`` or ``test``)."""
-    return label_split(modeling(spark, base), test_size)
+    The cut is found on dates and ids alone, and is then a plain condition on each row.
+    """
+    cut = split_boundary(clean_rows(spark, base, []).select(S.START_TS, S.SEQ_ID), test_size)
+    return split_at(modeling(spark, base, columns), cut)
 
 
 def latest(spark: SparkSession, base: str) -> DataFrame:
@@ -88,8 +62,8 @@ def latest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def scored(spark: SparkSession, base: str) -> DataFrame:
-    """Split modeling rows joined with every model's latest score."""
-    return attach_scores(split_modeling(spark, base), latest(spark, base), DEFAULT_SETUP.threshold)
+    """Ids, dates, labels and splits joined with every model's latest score."""
+    return attach_scores(split_modeling(spark, base, columns=[S.OUTCOME_COL]), latest(spark, base), DEFAULT_SETUP.threshold)
 
 
 def scored_test(spark: SparkSession, base: str, model_name: str = "logit_v1") -> DataFrame:

@@ -135,12 +135,14 @@ def train_and_evaluate(spark: SparkSession, base: str, kind: str = "logistic") -
 
 
 def model_save(spark: SparkSession, base: str) -> DataFrame:
-    """Fit and store the logistic pipeline; report where and what was stored."""
-    _, spec, model = _fit(spark, base, "logistic")
-    path = models.save_model(model, model_folder(spark), LOGISTIC)
-    reloaded = PipelineModel.load(path)
+    """Fit and store both pipelines; report where and what was stored."""
+    stored = []
+    for kind, name in (("logistic", LOGISTIC), ("forest", FOREST)):
+        _, spec, model = _fit(spark, base, kind)
+        path = models.save_model(model, model_folder(spark), name)
+        stored.append((name, path, len(PipelineModel.load(path).stages), spec.size))
     return spark.createDataFrame(
-        [(LOGISTIC, path, len(reloaded.stages), spec.size)],
+        stored,
         "model_name string, path string, n_stages int, n_features int",
     )
 
@@ -155,8 +157,8 @@ def _saved_logistic(spark: SparkSession, base: str) -> tuple[PipelineModel, str]
 
 
 def model_load(spark: SparkSession, base: str) -> DataFrame:
-    """Load the saved logistic pipeline from the first existing candidate and score the test rows."""
-    model, path = _saved_logistic(spark, base)
+    """Load the first saved logistic pipeline and score the test rows; fail when none exists."""
+    model, path = models.load_first(spark, logistic_candidates(spark))
     rows = inputs.split_modeling(spark, base).where(F.col(S.SPLIT) == "test")
     return models.score(model, rows).withColumn("model_path", F.lit(path))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from holdwise import schema as S
 from holdwise.operators import prepare, reports
+from holdwise.operators.ordering import label_split
 from holdwise.plans import inputs
 from holdwise.plans.outputs import write_parquet
 from holdwise.sources import tables
@@ -57,12 +58,12 @@ def preprocess(spark: SparkSession, base: str) -> DataFrame:
 
 
 def calendar_features(spark: SparkSession, base: str) -> DataFrame:
-    out = prepare.calendar_features(inputs.clean(spark, base))
+    out = prepare.calendar_features(inputs.clean_rows(spark, base, []))
     return out.select(S.SEQ_ID, "seq_month", "seq_dayofweek", "is_weekend")
 
 
 def modeling_table(spark: SparkSession, base: str) -> DataFrame:
-    return inputs.modeling(spark, base)
+    return prepare.modeling_table(inputs.clean(spark, base))
 
 
 def select_features(spark: SparkSession, base: str) -> DataFrame:
@@ -74,12 +75,12 @@ def sort_by_time(spark: SparkSession, base: str) -> DataFrame:
 
 
 def time_split(spark: SparkSession, base: str) -> DataFrame:
-    return inputs.split_modeling(spark, base).select(S.SEQ_ID, S.ROW_POS, S.SPLIT)
+    return label_split(inputs.clean(spark, base)).select(S.SEQ_ID, S.ROW_POS, S.SPLIT)
 
 
 def stage_counts(spark: SparkSession, base: str) -> DataFrame:
     """Row counts of the raw, current, clean, modeling, train and test tables."""
-    split = inputs.split_modeling(spark, base)
+    split = inputs.split_modeling(spark, base, columns=[])
     stages = {
         "raw": tables.trip_sequences(spark, base),
         "current": inputs.current(spark, base, []),
@@ -93,26 +94,26 @@ def stage_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def target_distribution(spark: SparkSession, base: str) -> DataFrame:
     """Label counts and shares, also written as a headed CSV report."""
-    out = reports.target_distribution(inputs.modeling(spark, base))
+    out = reports.target_distribution(inputs.clean_rows(spark, base, [S.OUTCOME_COL]))
     from holdwise.sources.sinks import write_csv
 
     return write_csv(out, "target_distribution")
 
 
 def leakage_profile(spark: SparkSession, base: str) -> DataFrame:
-    return reports.leakage_profile(inputs.clean(spark, base))
+    return reports.leakage_profile(inputs.clean_rows(spark, base, [S.OUTCOME_COL, S.SPOILED_HRS]))
 
 
 def approx_leakage_quartiles(spark: SparkSession, base: str) -> DataFrame:
-    return reports.approx_leakage_quartiles(inputs.clean(spark, base))
+    return reports.approx_leakage_quartiles(inputs.clean_rows(spark, base, [S.OUTCOME_COL, S.SPOILED_HRS]))
 
 
 def first_outcomes(spark: SparkSession, base: str) -> DataFrame:
-    return reports.first_outcomes(inputs.clean(spark, base))
+    return reports.first_outcomes(inputs.clean_rows(spark, base, [S.OUTCOME_COL, S.SPOILED_HRS]))
 
 
 def spoilage_rate_by_month(spark: SparkSession, base: str) -> DataFrame:
-    return reports.spoilage_rate_by_month(inputs.modeling(spark, base))
+    return reports.spoilage_rate_by_month(inputs.modeling(spark, base, [S.OUTCOME_COL]))
 
 
 def latest_scores(spark: SparkSession, base: str) -> DataFrame:

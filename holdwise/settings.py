@@ -107,7 +107,7 @@ class TrainingSetup:
     test_size: float = 0.2
     threshold: float = 0.5
     logistic_max_iter: int = 1000
-    logistic_tol: float = 1e-10
+    logistic_tol: float = 1e-13
     forest_trees: int = 300
     forest_min_leaf: int = 5
     forest_max_depth: int = 12
