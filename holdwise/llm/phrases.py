@@ -21,6 +21,7 @@ from holdwise.llm.tables import arrow_types, batch_of
 
 DOCS_PER_RANGE = 2_000
 MOST_RANGES = 2_048
+CHARS_AT_ONCE = 50_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -30,58 +31,81 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def _toss(labels: np.ndarray) -> np.ndarray:
+def _toss(labels: np.ndarray, heads: np.ndarray) -> np.ndarray:
     one = labels.dtype.type(1)
     bits = labels[1:] ^ labels[:-1]
-    place = np.bitwise_count((bits & (~bits + one)) - one).astype(labels.dtype)
-    return np.concatenate((labels[:1] & one, place + place + ((labels[1:] >> place) & one)))
+    place = np.bitwise_count((bits & (~bits + one)) - one).astype(np.uint8)
+    out = np.empty(len(labels), dtype=np.uint8)
+    out[1:] = place + place + ((labels[1:] >> place) & one).astype(np.uint8)
+    out[heads] = labels[heads] & one
+    return out
 
 
-def parse(symbols: np.ndarray) -> np.ndarray:
-    """Names of the phrases that ``symbols`` falls into."""
+def parse(symbols: np.ndarray, heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Names of the phrases that ``symbols`` falls into.
+
+    Several texts are parsed at once, each by itself: ``heads`` has the places where they
+    begin, in ``symbols`` and then in the names.
+    """
     # A run of equal symbols becomes one symbol, so that neighbours always differ.
-    first = np.flatnonzero(np.concatenate(([True], symbols[1:] != symbols[:-1])))
-    if len(first) < len(symbols):
-        length = np.diff(np.append(first, len(symbols))).astype(np.uint64)
-        symbols = symbols[first]
-        symbols = np.where(length > 1, _mix(symbols + length), symbols)
-    n = len(symbols)
-    if n < 3:
-        return _mix(np.array([_fold(symbols)], dtype=np.uint64))
+    change = np.ones(len(symbols), dtype=bool)
+    np.not_equal(symbols[1:], symbols[:-1], out=change[1:])
+    change[heads] = True
+    first = np.flatnonzero(change)
+    length = np.diff(first, append=len(symbols))
+    symbols, heads = symbols[first], np.searchsorted(first, heads)
+    runs = np.flatnonzero(length > 1)
+    symbols[runs] = _mix(symbols[runs] + length[runs].astype(np.uint64))
     # Coin tossing: the lowest bit that differs from the symbol before, and its value.  The
     # first toss leaves labels below 128, so the other tosses work on single bytes.
-    labels = _toss(symbols).astype(np.uint8)
-    for _ in range(3):
-        labels = _toss(labels)
-    peak = (labels[1:-1] > labels[:-2]) & (labels[1:-1] >= labels[2:])
-    start = np.concatenate(([0], np.flatnonzero(peak) + 1))
-    inside = np.arange(n, dtype=np.uint64) - np.repeat(start, np.diff(np.append(start, n))).astype(np.uint64)
-    return _mix(np.add.reduceat(_mix(symbols + inside * np.uint64(0x9E3779B97F4A7C15)), start))
-
-
-def _fold(symbols: np.ndarray) -> int:
-    return int.from_bytes(hashlib.blake2b(symbols.tobytes(), digest_size=8).digest(), "little")
+    labels = symbols
+    for _ in range(4):
+        labels = _toss(labels, heads)
+    start = np.zeros(len(symbols), dtype=bool)
+    start[1:-1] = (labels[1:-1] > labels[:-2]) & (labels[1:-1] >= labels[2:])
+    start[heads[1:] - 1] = False  # the last symbol of a text has no neighbour to exceed
+    start[heads] = True
+    start = np.flatnonzero(start)
+    inside = np.arange(len(symbols)) - np.repeat(start, np.diff(start, append=len(symbols)))
+    names = np.add.reduceat(_mix(symbols + inside.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), start)
+    return _mix(names), np.searchsorted(start, heads)
+
+
+def _fingerprints(texts: list[str], size: int, skip: int, levels: int) -> list[str]:
+    """Fingerprints of texts that aren't empty."""
+    names = _mix(np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64))
+    heads = np.cumsum([0, *map(len, texts[:-1])])
+    found = []
+    for level in range(levels):
+        names, heads = parse(names, heads)
+        if level >= skip:
+            owner = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(heads, append=len(names)))
+            found.append(owner << np.uint64(32) | names >> np.uint64(32))
+    found = np.sort(np.concatenate(found))
+    found = found[np.concatenate(([True], found[1:] != found[:-1]))]
+    ends = np.searchsorted(found, np.arange(1, len(texts) + 1, dtype=np.uint64) << np.uint64(32))
+    starts = np.concatenate(([0], ends[:-1]))
+    low = found.astype(np.uint32).astype(">u4")
+    return [low[a : min(a + size, b)].tobytes().hex() for a, b in zip(starts.tolist(), ends.tolist())]
 
 
-def fingerprint(text: str, size: int = 64, skip: int = 1, levels: int = 4) -> str:
-    """The ``size`` smallest phrase names of the text, as 8 hex digits each, in order.
+def fingerprints(texts: list[str], size: int = 64, skip: int = 1, levels: int = 4) -> list[str]:
+    """For each text its ``size`` smallest phrase names, as 8 hex digits each, in order.
 
     The first ``skip`` levels have phrases of a few characters, which any two texts share,
-    and are left out.  An empty text has an empty fingerprint.
+    and are left out.  An empty text has an empty fingerprint.  Short texts are parsed many
+    at once, since most of the time for one of them would go into starting array operations.
     """
-    if not text:
-        return ""
-    names = _mix(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64))
-    found = []
-    for level in range(levels):
-        names = parse(names)
-        if level >= skip:
-            found.append(names)
-        if len(names) < 3:
-            break
-    names = np.sort((np.concatenate(found or [names]) >> np.uint64(32)).astype(np.uint32))
-    names = names[np.concatenate(([True], names[1:] != names[:-1]))][:size]
-    return names.astype(">u4").tobytes().hex()
+    out, group, length = [""] * len(texts), [], 0
+    for k, text in enumerate(texts):
+        if text:
+            group.append(k)
+            length += len(text)
+        if group and (length >= CHARS_AT_ONCE or k == len(texts) - 1):
+            for i, found in zip(group, _fingerprints([texts[i] for i in group], size, skip, levels)):
+                out[i] = found
+            group, length = [], 0
+    return out
 
 
 def likeness(a: str, b: str, size: int = 64) -> float:
@@ -142,23 +166,27 @@ def compare_edited(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     types = arrow_types(docs.sparkSession, schema)
 
-    def row(doc_id: int | None, text: str, own: str, following: str, then: str) -> tuple:
-        half = len(text) // 2
-        edited = text[: len(text) - half] + following[:half]
-        other = fingerprint(edited)
-        digest = hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest()
-        return doc_id, len(text), digest, own, other, likeness(own, other), likeness(own, then)
+    def compare(pairs: list[tuple[tuple, tuple]]) -> dict[str, list]:
+        """Columns for rows (id, text, fingerprint, ...), each with the row that follows it."""
+        edited = [text[: len(text) - len(text) // 2] + then[: len(text) // 2] for (_, text, *_), (_, then, *_) in pairs]
+        others = fingerprints(edited)
+        return {
+            id_col: [row[0] for row, _ in pairs],
+            "n_chars": [len(row[1]) for row, _ in pairs],
+            "edited_sha256": [hashlib.sha256(e.encode("utf-8", "surrogatepass")).hexdigest() for e in edited],
+            "fingerprint": [row[2] for row, _ in pairs],
+            "edited_fingerprint": others,
+            "near_edited": [likeness(row[2], other) for (row, _), other in zip(pairs, others)],
+            "near_next": [likeness(row[2], then[2]) for row, then in pairs],
+        }
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None  # the row before, which waits for its next document
+        last = []  # the row before, which waits for its next document
         for batch in batches:
-            rows = []
-            for doc_id, text, part, copy in zip(*(c.to_pylist() for c in batch.columns)):
-                own = fingerprint(text)
-                if last and last[3] == part and not last[4]:
-                    rows.append(row(*last[:3], text, own))
-                last = (doc_id, text, own, part, copy)
-            yield batch_of(dict(zip(types.names, zip(*rows) if rows else [[]] * len(types))), types)
+            ids, texts, parts, copies = (c.to_pylist() for c in batch.columns)
+            rows = last + list(zip(ids, texts, fingerprints(texts), parts, copies))
+            yield batch_of(compare([(a, b) for a, b in zip(rows, rows[1:]) if a[3] == b[3] and not a[4]]), types)
+            last = rows[-1:]
 
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     narrow = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"))

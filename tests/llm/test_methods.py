@@ -89,9 +89,16 @@ def test_equal_passages_share_phrases():
     rnd = random.Random(1)
     words = ["".join(rnd.choices("abcdefgh", k=5)) for _ in range(900)]
     a, b, c = (" ".join(words[i : i + 300]) for i in (0, 300, 600))
-    near = phrases.likeness(phrases.fingerprint(a + " " + b), phrases.fingerprint("xyz " + b + " " + c))
-    assert near > 0.25 > phrases.likeness(phrases.fingerprint(a), phrases.fingerprint(c))
-    assert phrases.fingerprint("") == "" and phrases.likeness("", "") == 1.0
+    first, second, one, three = phrases.fingerprints([a + " " + b, "xyz " + b + " " + c, a, c])
+    assert phrases.likeness(first, second) > 0.25 > phrases.likeness(one, three)
+    assert phrases.fingerprints([""]) == [""] and phrases.likeness("", "") == 1.0
+
+
+def test_fingerprints_do_not_depend_on_other_texts():
+    rnd = random.Random(6)
+    texts = ["", "a", "aa", "ab", "a" * 70_000, *("".join(rnd.choices("aab \U0001f600", k=rnd.randrange(400))) for _ in range(500))]
+    alone = [phrases.fingerprints([t])[0] for t in texts]
+    assert phrases.fingerprints(texts) == alone and phrases.fingerprints(texts[::-1]) == alone[::-1]
 
 
 def test_exact_links_find_all_components():
