@@ -63,5 +63,6 @@ def near_copy_components(spark: SparkSession, base: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Whether each document is good enough to train on, by its text and its site."""
-    judged = site_quality.judge(read_table(spark, base, "documents"), read_table(spark, base, "labels"))
+    docs, labels = read_table(spark, base, "documents"), read_table(spark, base, "labels")
+    judged = site_quality.judge(docs, labels, carry=("doc_id",))
     return judged.select("row.doc_id", "quality", "toxic", "kept")

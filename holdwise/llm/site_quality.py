@@ -9,17 +9,28 @@ posterior is the prior odds to which a document's evidence is added.
 
 from __future__ import annotations
 
+import math
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import eq
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+import pandas as pd
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdwise.llm.tables import arrow_types, batch_of
 from holdwise.operators.staging import stage
 
-SHAPE = ("symbols", "capitals", "different", "repeated", "length")
+# The sample is bounded, so a few partitions hold it, and each training step stays short.
+TRAINING_PARTITIONS = 8
+
+_WORD = re.compile(r"[^\W_]+")
+_PLAIN = re.compile(r"[\w\s.,]+")
 
 
 @dataclass(frozen=True)
@@ -36,40 +47,34 @@ class Training:
     penalty: float = 1e-3
 
 
-@dataclass(frozen=True)
-class Classifier:
-    words: CountVectorizerModel
-    heads: dict[str, LogisticRegressionModel]
-
-    def score(self, docs: DataFrame) -> DataFrame:
-        """Add the probability of each label as a column of its name."""
-        out = self.features(docs)
-        for name, model in self.heads.items():
-            out = model.setProbabilityCol("_p").setRawPredictionCol("").setPredictionCol("").transform(out)
-            out = out.withColumn(name, vector_to_array("_p")[1]).drop("_p")
-        return out.drop("words", "features", "counts", *SHAPE)
+def described(text: str) -> tuple[list[str], list[float]]:
+    """A text's words and its shape: shares of symbols, capitals, different and repeated words, length."""
+    words = _WORD.findall(text.lower())
+    letters, count = len(text) + 1.0, len(words) or 1
+    return words, [
+        len(_PLAIN.sub("", text)) / letters,
+        sum(map(str.isupper, text)) / letters,
+        len(set(words)) / count,
+        sum(map(eq, words, words[1:])) / count,
+        math.log(letters),
+    ]
 
-    def features(self, docs: DataFrame) -> DataFrame:
-        return VectorAssembler(inputCols=["counts", *SHAPE], outputCol="features").transform(self.words.transform(docs))
 
+@dataclass(frozen=True)
+class Classifier:
+    """For each label an intercept and the weights of a text's shape; ``words`` has each telling word's weights."""
 
-def described(docs: DataFrame) -> DataFrame:
-    """Add a text's words and its shape: shares of symbols, capitals, different and repeated words."""
-    text, words = F.col("text"), F.col("words")
-    letters = F.length(text) + 1.0
-
-    def share(other: str) -> Column:
-        return F.length(F.regexp_replace(text, other, "")) / letters
+    intercepts: list[float]
+    shapes: list[list[float]]
+    words: dict[str, list[float]]
 
-    after = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
-    same = F.size(F.filter(F.zip_with(words, after, lambda a, b: a == b), lambda x: x))
-    return docs.withColumn("words", F.split(F.lower(text), r"[^\p{L}\p{N}]+")).withColumns({
-        "symbols": share(r"[\p{L}\p{N}\s.,]+"),
-        "capitals": share(r"[^\p{Lu}]+"),
-        "different": F.size(F.array_distinct(words)) / F.size(words),
-        "repeated": same / F.size(words),
-        "length": F.log(letters),
-    })
+    def score(self, text: str) -> list[float]:
+        """The probability of each label."""
+        words, shape = described(text)
+        sums = [i + sum(w * x for w, x in zip(weights, shape)) for i, weights in zip(self.intercepts, self.shapes)]
+        for word in self.words.keys() & words:
+            sums = [s + w for s, w in zip(sums, self.words[word])]
+        return [1 / (1 + math.exp(-max(-500.0, min(500.0, s)))) for s in sums]
 
 
 def fit(docs: DataFrame, labels: DataFrame, names: tuple[str, ...], setup: Training = Training()) -> Classifier | None:
@@ -78,22 +83,38 @@ def fit(docs: DataFrame, labels: DataFrame, names: tuple[str, ...], setup: Train
     ``docs`` has ``id`` and ``text``.  The sample is drawn by a hash of the id, and being
     bounded it is sent to the documents, whose texts then needn't move.
     """
+    schema = "words array<string>, shape array<double>, " + ", ".join(f"{n} double" for n in names)
+    types = arrow_types(docs.sparkSession, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, *given = (c.to_pylist() for c in batch.columns)
+            words, shapes = zip(*map(described, texts)) if texts else ((), ())
+            yield batch_of({"words": words, "shape": shapes, **dict(zip(names, given))}, types)
+
     known = labels.where("id is not null").where(" and ".join(f"{n} in (0, 1)" for n in names)).dropDuplicates(["id"])
     sample = known.select("id", *names).orderBy(F.xxhash64("id"), "id").limit(setup.most_labelled)
-    rows = stage(described(docs.join(F.broadcast(sample), "id")), "labelled")
-    if rows.isEmpty():
+    found = docs.join(F.broadcast(sample), "id").select("text", *[F.col(n).cast("double") for n in names])
+    rows = stage(found.mapInArrow(run, schema), "labelled")
+    count = rows.count()
+    if not count:
         return None
     counter = CountVectorizer(
         inputCol="words", outputCol="counts", binary=True, vocabSize=setup.most_words, minDF=setup.least_documents
     )
-    words = counter.fit(rows) if rows.count() >= setup.least_documents else CountVectorizerModel.from_vocabulary(["the"], "words", "counts")
-    train = Classifier(words, {}).features(rows).select("features", *names).persist()
-    heads = {}
-    for name in names:
-        model = LogisticRegression(labelCol=name, maxIter=setup.steps, regParam=setup.penalty, elasticNetParam=1.0)
-        heads[name] = model.fit(train.withColumn(name, F.col(name).cast("double")))
+    model = counter.fit(rows) if count >= setup.least_documents else CountVectorizerModel.from_vocabulary(["the"], "words", "counts")
+    counted = model.transform(rows).withColumn("shape", array_to_vector("shape"))
+    train = VectorAssembler(inputCols=["shape", "counts"], outputCol="features").transform(counted)
+    train = train.select("features", *names).coalesce(TRAINING_PARTITIONS).persist()
+    heads = [
+        LogisticRegression(labelCol=name, maxIter=setup.steps, regParam=setup.penalty, elasticNetParam=1.0).fit(train)
+        for name in names
+    ]
     train.unpersist()
-    return Classifier(words, heads)
+    weights = [head.coefficients.toArray().tolist() for head in heads]
+    size = len(weights[0]) - len(model.vocabulary)
+    words = {word: list(own) for word, *own in zip(model.vocabulary, *[w[size:] for w in weights]) if any(own)}
+    return Classifier([head.intercept for head in heads], [w[:size] for w in weights], words)
 
 
 def _logit(p: Column) -> Column:
@@ -140,7 +161,7 @@ def site_posteriors(scored: DataFrame, names: tuple[str, ...]) -> DataFrame:
 
 def judge(
     docs: DataFrame, labels: DataFrame, setup: Training = Training(), id_col: str = "doc_id",
-    text_col: str = "text", host_col: str = "source", path_col: str = "lang",
+    text_col: str = "text", host_col: str = "source", path_col: str = "lang", carry: tuple[str, ...] = ("*",),
 ) -> DataFrame:
     """``docs`` as the struct ``row``, with ``quality`` and ``toxic`` posteriors and ``kept``.
 
@@ -148,10 +169,13 @@ def judge(
     not.  ``labels`` has the ids of some documents with 0/1 columns ``quality`` and
     ``toxic``; without any usable label all documents are kept, with null posteriors.  A null
     text is empty, and null hosts and paths are each a site of their own.
+
+    Each text is scored once and ``row`` is stored beside its scores, so name in ``carry``
+    only the columns that are needed afterwards.
     """
     names = ("quality", "toxic")
     rows = docs.select(
-        F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"),
+        F.struct(*carry).alias("row"), F.col(id_col).cast("long").alias("id"),
         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
         F.concat(F.lit("/"), F.col(host_col).cast("string")).alias("host"),
         F.concat(F.lit("/"), F.col(path_col).cast("string")).alias("path"),
@@ -159,9 +183,14 @@ def judge(
     model = fit(rows.select("id", "text"), labels.withColumnRenamed(id_col, "id"), names, setup)
     if model is None:
         return rows.select("row", *[F.lit(None).cast("double").alias(n) for n in names], F.lit(True).alias("kept"))
-    evidence = stage(model.score(described(rows.select("host", "path", "text"))).drop("text"), "evidence")
-    sites = site_posteriors(evidence, names)
-    scored = model.score(described(rows)).drop("text").join(sites, ["host", "path"])
+
+    @F.pandas_udf("array<double>")
+    def scores(texts: pd.Series) -> pd.Series:
+        return texts.map(model.score)
+
+    evidence = stage(rows.select("row", "host", "path", scores("text").alias("scores")), "evidence")
+    evidence = evidence.select("row", "host", "path", *[F.get("scores", F.lit(k)).alias(n) for k, n in enumerate(names)])
+    scored = evidence.join(site_posteriors(evidence, names), ["host", "path"])
     odds = {n: _logit(F.col(n)) + _logit(F.col(f"{n}_site")) - _logit(F.col(f"{n}_all")) for n in names}
     scored = scored.withColumns({n: 1 / (1 + F.exp(-o)) for n, o in odds.items()})
     return scored.select("row", *names, ((F.col("quality") >= 0.5) & (F.col("toxic") < 0.5)).alias("kept"))

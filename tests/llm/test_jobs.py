@@ -47,6 +47,17 @@ def test_quality_without_labels_keeps_all(docs, spark):
     assert site_quality.judge(docs, labels).where("kept").count() == len(ROWS)
 
 
+def test_quality_learns_from_labels(spark):
+    # Made-up texts: good ones, and bad ones that repeat a few words; null and empty texts beside them.
+    good = [(k, f"the river {k} runs past a quiet mill and its old stone bridge", "a") for k in range(60)]
+    bad = [(k, f"buy cheap pills buy cheap pills {k} $$$ !!!", None) for k in range(60, 120)]
+    docs = spark.createDataFrame([*good, *bad, (None, None, "a"), (200, "", "a")], "doc_id long, text string, source string").selectExpr("*", "'en' as lang", "1 as scores")
+    labels = spark.createDataFrame([(k, int(k < 60), 0) for k in range(0, 120, 2)], "doc_id long, quality int, toxic int")
+    judged = site_quality.judge(docs, labels)
+    kept = {r[0] for r in judged.where("kept").select("row.doc_id").collect()}
+    assert judged.count() == 122 and kept - {None, 200} == set(range(60))
+
+
 def test_vectors_with_gaps_take_no_part(spark):
     rows = [(0, [1.0, 0.5]), (1, [0.5, 0.5]), (2, None), (3, [1.0, None]), (4, [float("nan"), 1.0]), (5, [0.5, 0.5]), (None, [9.0, 9.0])]
     found = vector_search.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).orderBy("rank")
