@@ -18,7 +18,7 @@ from operator import eq
 import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,10 @@ from holdwise.operators.staging import stage
 # The sample is bounded, so a few partitions hold it, and each training step stays short.
 TRAINING_PARTITIONS = 8
 
+# Inflected and compound forms share their beginning, which counts as a term of its own.
+STEM_LENGTHS = range(3, 8)
+SHAPES = 5
+
 _WORD = re.compile(r"[^\W_]+")
 _PLAIN = re.compile(r"[\w\s.,]+")
 
@@ -37,24 +41,29 @@ _PLAIN = re.compile(r"[\w\s.,]+")
 class Training:
     """``most_labelled`` bounds the sample that the classifier is fitted on, ``most_words`` its terms.
 
-    ``penalty`` weighs the absolute coefficients, so that only telling words get one.
+    ``penalty`` weighs the absolute coefficients, so that only telling terms get one.  A term
+    enters the model scaled by its log odds ratio, so the most telling are penalised least.
     """
 
     most_labelled: int = 20_000
-    most_words: int = 20_000
+    most_words: int = 1_000
     least_documents: int = 5
-    steps: int = 40
-    penalty: float = 1e-3
+    steps: int = 60
+    penalty: float = 3e-4
+
 
+def described(text: str) -> tuple[set[str], list[float]]:
+    """A text's terms (words and their beginnings) and its shape.
 
-def described(text: str) -> tuple[list[str], list[float]]:
-    """A text's words and its shape: shares of symbols, capitals, different and repeated words, length."""
+    The shape is the shares of symbols, capitals, different and repeated words, and the length.
+    """
     words = _WORD.findall(text.lower())
+    different = set(words)
     letters, count = len(text) + 1.0, len(words) or 1
-    return words, [
+    return different | {word[:k] + "-" for word in different for k in STEM_LENGTHS if len(word) > k}, [
         len(_PLAIN.sub("", text)) / letters,
         sum(map(str.isupper, text)) / letters,
-        len(set(words)) / count,
+        len(different) / count,
         sum(map(eq, words, words[1:])) / count,
         math.log(letters),
     ]
@@ -70,9 +79,9 @@ class Classifier:
 
     def score(self, text: str) -> list[float]:
         """The probability of each label."""
-        words, shape = described(text)
+        terms, shape = described(text)
         sums = [i + sum(w * x for w, x in zip(weights, shape)) for i, weights in zip(self.intercepts, self.shapes)]
-        for word in self.words.keys() & words:
+        for word in self.words.keys() & terms:
             sums = [s + w for s, w in zip(sums, self.words[word])]
         return [1 / (1 + math.exp(-max(-500.0, min(500.0, s)))) for s in sums]
 
@@ -90,31 +99,49 @@ def fit(docs: DataFrame, labels: DataFrame, names: tuple[str, ...], setup: Train
         for batch in batches:
             texts, *given = (c.to_pylist() for c in batch.columns)
             words, shapes = zip(*map(described, texts)) if texts else ((), ())
-            yield batch_of({"words": words, "shape": shapes, **dict(zip(names, given))}, types)
+            yield batch_of({"words": list(map(sorted, words)), "shape": shapes, **dict(zip(names, given))}, types)
 
     known = labels.where("id is not null").where(" and ".join(f"{n} in (0, 1)" for n in names)).dropDuplicates(["id"])
     sample = known.select("id", *names).orderBy(F.xxhash64("id"), "id").limit(setup.most_labelled)
     found = docs.join(F.broadcast(sample), "id").select("text", *[F.col(n).cast("double") for n in names])
-    rows = stage(found.mapInArrow(run, schema), "labelled")
-    count = rows.count()
-    if not count:
+    rows = stage(found.mapInArrow(run, schema), "labelled").coalesce(TRAINING_PARTITIONS)
+    spreads = rows.agg(*[F.stddev_pop(F.get("shape", F.lit(k))) for k in range(SHAPES)]).first()
+    if spreads[0] is None:
         return None
-    counter = CountVectorizer(
-        inputCol="words", outputCol="counts", binary=True, vocabSize=setup.most_words, minDF=setup.least_documents
-    )
-    model = counter.fit(rows) if count >= setup.least_documents else CountVectorizerModel.from_vocabulary(["the"], "words", "counts")
-    counted = model.transform(rows).withColumn("shape", array_to_vector("shape"))
-    train = VectorAssembler(inputCols=["shape", "counts"], outputCol="features").transform(counted)
-    train = train.select("features", *names).coalesce(TRAINING_PARTITIONS).persist()
-    heads = [
-        LogisticRegression(labelCol=name, maxIter=setup.steps, regParam=setup.penalty, elasticNetParam=1.0).fit(train)
-        for name in names
-    ]
-    train.unpersist()
-    weights = [head.coefficients.toArray().tolist() for head in heads]
-    size = len(weights[0]) - len(model.vocabulary)
-    words = {word: list(own) for word, *own in zip(model.vocabulary, *[w[size:] for w in weights]) if any(own)}
-    return Classifier([head.intercept for head in heads], [w[:size] for w in weights], words)
+    terms, ratios = telling_terms(rows, names, setup)
+    counter = CountVectorizerModel.from_vocabulary(terms or ["the"], "words", "counts").setBinary(True)
+    counted = counter.transform(rows).withColumn("shape", array_to_vector("shape"))
+    counted = VectorAssembler(inputCols=["shape", "counts"], outputCol="plain").transform(counted).select("plain", *names)
+    intercepts, weights = [], []
+    for name in names:
+        scales = [1 / s if s else 0.0 for s in spreads] + (ratios[name] or [0.0])
+        train = ElementwiseProduct(scalingVec=scales, inputCol="plain", outputCol="features").transform(counted)
+        head = LogisticRegression(
+            labelCol=name, maxIter=setup.steps, regParam=setup.penalty, elasticNetParam=1.0, standardization=False
+        ).fit(train)
+        intercepts.append(head.intercept)
+        weights.append([float(w * s) for w, s in zip(head.coefficients.toArray(), scales)])
+    words = {term: list(own) for term, *own in zip(terms, *[w[SHAPES:] for w in weights]) if any(own)}
+    return Classifier(intercepts, [w[:SHAPES] for w in weights], words)
+
+
+def telling_terms(rows: DataFrame, names: tuple[str, ...], setup: Training) -> tuple[list[str], dict[str, list[float]]]:
+    """The terms that tell most about any label, and for each label their log odds ratios.
+
+    A ratio compares how often documents with and without the label have the term.  Terms
+    are ranked by it against its standard error.
+    """
+    totals = rows.agg(F.count(F.lit(1)).alias("all"), *[F.sum(n).alias(n) for n in names]).first()
+    found = rows.select(F.explode("words").alias("term"), *names).groupBy("term")
+    found = found.agg(F.count(F.lit(1)).alias("n"), *[F.sum(n).alias(n) for n in names]).where(F.col("n") >= setup.least_documents)
+    strengths = []
+    for name in names:
+        having, lacking = F.col(name) + 0.5, F.col("n") - F.col(name) + 0.5
+        ratio = F.log(having / (totals[name] + 1)) - F.log(lacking / (totals["all"] - totals[name] + 1))
+        found = found.withColumn(f"{name}_ratio", ratio)
+        strengths.append(F.abs(F.col(f"{name}_ratio")) / F.sqrt(1 / having + 1 / lacking))
+    best = found.orderBy(F.greatest(*strengths).desc(), "term").limit(setup.most_words).collect()
+    return [b["term"] for b in best], {n: [b[f"{n}_ratio"] for b in best] for n in names}
 
 
 def _logit(p: Column) -> Column:

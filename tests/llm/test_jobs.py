@@ -58,6 +58,15 @@ def test_quality_learns_from_labels(spark):
     assert judged.count() == 122 and kept - {None, 200} == set(range(60))
 
 
+def test_quality_knows_new_forms_of_a_bad_word(spark):
+    # Made-up insults: each toxic text has a form of "grumbl" that no other text has.
+    plain = "the river {} runs past a quiet mill and its old stone bridge"
+    docs = [(k, plain.format(k) + (f" grumbl{k}x" if k % 3 == 0 else ""), "a", "en") for k in range(120)]
+    labels = spark.createDataFrame([(k, 1, int(k % 3 == 0)) for k in range(60)], "doc_id long, quality int, toxic int")
+    judged = site_quality.judge(spark.createDataFrame(docs, "doc_id long, text string, source string, lang string"), labels)
+    assert {r[0] for r in judged.where("not kept").select("row.doc_id").collect()} == set(range(0, 120, 3))
+
+
 def test_vectors_with_gaps_take_no_part(spark):
     rows = [(0, [1.0, 0.5]), (1, [0.5, 0.5]), (2, None), (3, [1.0, None]), (4, [float("nan"), 1.0]), (5, [0.5, 0.5]), (None, [9.0, 9.0])]
     found = vector_search.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).orderBy("rank")
