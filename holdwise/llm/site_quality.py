@@ -32,6 +32,7 @@ TRAINING_PARTITIONS = 8
 # Inflected and compound forms share their beginning, which counts as a term of its own.
 STEM_LENGTHS = range(3, 8)
 SHAPES = 5
+TEXTS_AT_ONCE = 50
 
 _WORD = re.compile(r"[^\W_]+")
 _PLAIN = re.compile(r"[\w\s.,]+")
@@ -96,9 +97,10 @@ def fit(docs: DataFrame, labels: DataFrame, names: tuple[str, ...], setup: Train
     types = arrow_types(docs.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, *given = (c.to_pylist() for c in batch.columns)
-            words, shapes = zip(*map(described, texts)) if texts else ((), ())
+        # A text's terms take far more room than the text, so only a few texts are held as terms at once.
+        for part in (batch.slice(k, TEXTS_AT_ONCE) for batch in batches for k in range(0, batch.num_rows, TEXTS_AT_ONCE)):
+            texts, *given = (c.to_pylist() for c in part.columns)
+            words, shapes = zip(*map(described, texts))
             yield batch_of({"words": list(map(sorted, words)), "shape": shapes, **dict(zip(names, given))}, types)
 
     known = labels.where("id is not null").where(" and ".join(f"{n} in (0, 1)" for n in names)).dropDuplicates(["id"])
@@ -149,23 +151,27 @@ def _logit(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def _shrunk(groups: DataFrame, name: str, prior: str) -> DataFrame:
-    """Add ``<name>_site``: the group's mean of ``name``, shrunk towards the column ``prior``.
+def _shrunk(groups: DataFrame, priors: dict[str, str]) -> DataFrame:
+    """For each name in ``priors`` add ``<name>_site``: the group's mean, shrunk towards the column it maps to.
 
     ``groups`` has the count ``n`` and the sums ``<name>_sum`` and ``<name>_squares``.  The
     weight of the prior, in documents, is the variance inside groups over that between them.
     """
-    n, mean = F.col("n"), F.col(f"{name}_sum") / F.col("n")
-    totals = groups.agg(
-        F.sum("n").alias("all"), F.count(F.lit(1)).alias("groups"), F.sum(n * n).alias("n2"),
-        F.sum(F.col(f"{name}_squares") - n * mean * mean).alias("inside"),
-        F.sum(n * (mean - F.col(prior)) * (mean - F.col(prior))).alias("between"),
-    )
-    noise = F.col("inside") / F.greatest(F.col("all") - F.col("groups"), F.lit(1))
-    spread = (F.col("between") - (F.col("groups") - 1) * noise) / F.greatest(F.col("all") - F.col("n2") / F.col("all"), F.lit(1.0))
-    weight = totals.select((noise / F.greatest(spread, F.lit(1e-9))).alias("weight"))
-    value = (F.col(f"{name}_sum") + F.col("weight") * F.col(prior)) / (n + F.col("weight"))
-    return groups.crossJoin(F.broadcast(weight)).withColumn(f"{name}_site", value).drop("weight")
+    n = F.col("n")
+    sums = [F.sum("n").alias("all"), F.count(F.lit(1)).alias("groups"), F.sum(n * n).alias("n2")]
+    for name, prior in priors.items():
+        mean = F.col(f"{name}_sum") / n
+        sums.append(F.sum(F.col(f"{name}_squares") - n * mean * mean).alias(f"{name}_inside"))
+        sums.append(F.sum(n * (mean - F.col(prior)) * (mean - F.col(prior))).alias(f"{name}_between"))
+    weights, values = [], {}
+    for name, prior in priors.items():
+        noise = F.col(f"{name}_inside") / F.greatest(F.col("all") - F.col("groups"), F.lit(1))
+        spread = F.col(f"{name}_between") - (F.col("groups") - 1) * noise
+        spread = spread / F.greatest(F.col("all") - F.col("n2") / F.col("all"), F.lit(1.0))
+        weights.append((noise / F.greatest(spread, F.lit(1e-9))).alias(f"{name}_weight"))
+        weight = F.col(f"{name}_weight")
+        values[f"{name}_site"] = (F.col(f"{name}_sum") + weight * F.col(prior)) / (n + weight)
+    return groups.crossJoin(F.broadcast(groups.agg(*sums).select(*weights))).withColumns(values)
 
 
 def site_posteriors(scored: DataFrame, names: tuple[str, ...]) -> DataFrame:
@@ -177,12 +183,9 @@ def site_posteriors(scored: DataFrame, names: tuple[str, ...]) -> DataFrame:
     measures = ["n", *[f"{n}_{m}" for n in names for m in ("sum", "squares")]]
     whole = paths.agg(*[(F.sum(f"{n}_sum") / F.sum("n")).alias(f"{n}_all") for n in names])
     hosts = paths.groupBy("host").agg(*[F.sum(m).alias(m) for m in measures]).crossJoin(F.broadcast(whole))
-    for name in names:
-        hosts = _shrunk(hosts, name, f"{name}_all")
+    hosts = _shrunk(hosts, {n: f"{n}_all" for n in names})
     hosts = hosts.select("host", *[f"{n}_all" for n in names], *[F.col(f"{n}_site").alias(f"{n}_host") for n in names])
-    paths = paths.join(hosts, "host")
-    for name in names:
-        paths = _shrunk(paths, name, f"{name}_host")
+    paths = _shrunk(paths.join(stage(hosts, "hosts"), "host"), {n: f"{n}_host" for n in names})
     return stage(paths.select("host", "path", *[f"{n}_{m}" for n in names for m in ("site", "all")]), "sites")
 
 
