@@ -23,7 +23,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdwise.llm.tables import arrow_types, batch_of
+from holdwise.llm.tables import arrow_types, batch_of, send_few_texts
 from holdwise.operators.staging import stage
 
 # The sample is bounded, so a few partitions hold it, and each training step stays short.
@@ -204,6 +204,7 @@ def judge(
     only the columns that are needed afterwards.
     """
     names = ("quality", "toxic")
+    send_few_texts(docs.sparkSession)
     rows = docs.select(
         F.struct(*carry).alias("row"), F.col(id_col).cast("long").alias("id"),
         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),

@@ -28,6 +28,17 @@ def map_texts(
     return narrow.mapInArrow(run, schema)
 
 
+def send_few_texts(spark, most: int = 1_000) -> None:
+    """Let the session send Python at most ``most`` rows at a time; a lower setting stays.
+
+    Spark's default of 10,000 rows suits numbers.  With whole texts each batch takes tens of
+    megabytes, several times over, beside the executor's heap.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= most:
+        spark.conf.set(setting, most)
+
+
 def arrow_types(spark, schema: str) -> pa.Schema:
     """The Arrow schema of a Spark DDL string."""
     from pyspark.sql.pandas.types import to_arrow_schema
