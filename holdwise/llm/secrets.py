@@ -44,6 +44,19 @@ _ANY_CASE = "|".join(
     for w in ("password", "passwd", "secret", "token", "api_?key")
 )
 
+_KEY_BEGIN = "-----BEGIN [A-Z ]*PRIVATE KEY-----"
+# Header lines, escaped line ends or quotes can stand in a key, so all up to its END line counts.
+_KEY_TO_END = "(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z ]*PRIVATE KEY-----"
+# A key without an END line goes on as long as base64 does.  Only long runs are told from words;
+# a shorter last one must be padded or have a line for itself.
+_LINE_END = r"(?:[\r\n]|\\+[nr])"
+_GAP = rf"""(?:{_LINE_END}|[\s"'+,>#*])"""
+_BASE64 = r"(?:[A-Za-z0-9+/=]|\\+/)"
+_KEY_CUT_OFF = (
+    rf"(?:{_GAP}*+[A-Z][A-Za-z-]*: ?[^\s\\]++)*+(?:{_GAP}*+{_BASE64}{{16,}}+)++"
+    rf"""(?:{_GAP}++[A-Za-z0-9+/]++=++|{_LINE_END}++{_GAP}*+{_BASE64}++(?=[ \t"',]*(?:{_LINE_END}|\Z)))?"""
+)
+
 RULES = (
     Rule("assign", _ASSIGN.format(words=_ANY_CASE) + "[A-Za-z0-9+/_.=-]{8}",
          _ASSIGN.format(words=_ANY_CASE) + "([A-Za-z0-9+/_.=-]+)", least=8, group=1, base=True),
@@ -52,8 +65,7 @@ RULES = (
     # Public token formats of code hosts and chat services, and private key blocks.
     Rule("code_host", "gh[opsu]_[A-Za-z0-9]", "gh[opsu]_[A-Za-z0-9]+", least=40),
     Rule("chat", "xox[abprs]-[A-Za-z0-9-]", "xox[abprs]-[A-Za-z0-9-]+", least=15),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----",
-         "-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[A-Za-z0-9+/=\\s]*-----END [A-Z ]*PRIVATE KEY-----)?"),
+    Rule("private_key", _KEY_BEGIN, f"{_KEY_BEGIN}(?:{_KEY_TO_END}|{_KEY_CUT_OFF})?"),
 )
 
 

@@ -27,6 +27,22 @@ def test_automaton_agrees_with_expressions():
     assert secrets.mask("my password: hunter2hunter2 !") == "my [assign] !"
 
 
+def test_private_keys_are_masked_whole():
+    # Made-up keys.
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    lines = ["MIIEpAIB" * 8, "q+/Zx09b" * 8, "Qk9+aw=="]
+    headers = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0123456789ABCDEF", ""]
+    for ends in ("\n", "\r\n", "\\n", "\\\\n", " ", '\\n" +\n  "', "\n> "):
+        for body in (lines, headers + lines):
+            assert secrets.mask("a " + ends.join([begin, *body, end]) + " b") == "a [private_key] b"
+            assert secrets.mask("a " + ends.join([begin, *body])) == "a [private_key]"
+            assert secrets.mask("a " + ends.join([begin, *body]) + "\n\nAll is well, she said.") == "a [private_key]\n\nAll is well, she said."
+    cut = "\n".join([begin, *lines[:2], "Qk9w"])
+    assert secrets.mask(cut) == "[private_key]"
+    assert secrets.mask(cut + "\n\nNot a key.\n" + cut + "\n" + end + " b") == "[private_key]\n\nNot a key.\n[private_key] b"
+    assert secrets.mask(f"A key starts with {begin} and more.") == "A key starts with [private_key] and more."
+
+
 def test_bpe_agrees_with_tiktoken():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as f:
         raw = f.read()
