@@ -1,20 +1,23 @@
 """Find personal data in texts, and words that give it away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by their form.  Other words
-can reveal such an entity too: a user name that only ever stands beside one address tells the
-address.  How much a word tells is measured over the whole corpus, as the share of the entity's
+can reveal such an entity too: a user name that only ever occurs in texts with one address tells
+the address.  How much a word tells is measured over the whole corpus, as the share of the entity's
 information content that their mutual information covers.  Words beyond a threshold are
-disclosing, and are generalised or removed together with the entity.
+disclosing, and are generalised or removed wherever they stand: in a text without the entity
+they tell the most.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -39,9 +42,9 @@ _WORD = re.compile(r"\w+(?:[.'_-]\w+)*")
 class Disclosure:
     """When a word gives an entity away.
 
-    ``near`` words on each side of an entity are weighed.  A word is disclosing when it
-    covers at least ``share`` of the entity's information, in at least ``contexts`` different
-    surroundings; copies of one passage count as one surrounding.
+    All words of the texts with an entity are weighed.  A word is disclosing when it covers at
+    least ``share`` of the entity's information, in at least ``contexts`` texts where the
+    ``near`` words around it or around the entity differ; copies of one passage count once.
     """
 
     near: int = 5
@@ -91,23 +94,31 @@ def _hash(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)
 
 
-def surroundings(text: str, found: list[tuple[int, int, int]], near: int) -> list[dict]:
-    """The words near each entity: hashes of entity, word and surrounding, and the word's span.
+def surroundings(text: str, found: list[tuple[int, int, int]], near: int) -> tuple[list[dict], list[dict]]:
+    """Hashes of the text's entities and of its words, each with that of its first surrounding."""
+    words = list(_WORD.finditer(text))
+    starts, names = [m.start() for m in words], [m[0].lower() for m in words]
+    places = [(text[start:end], bisect_left(starts, start), bisect_left(starts, end)) for start, _, end in found]
+    plain = names.copy()  # other entities don't tell surroundings apart
+    for _, first, last in places:
+        plain[first:last] = [""] * (last - first)
 
-    ``first`` marks a pair's first time in the text.  Each entity also has a row without a
-    word, so that texts with it can be counted.
-    """
-    rows, seen = [], set()
-    for start, _, end in found:
-        before = list(_WORD.finditer(text, max(0, start - 40 * near), start))[-near:]
-        words = before + list(_WORD.finditer(text, end, end + 40 * near))[:near]
-        words = [m for m in words if not any(s < m.end() and m.start() < e for s, _, e in found)]
-        entity, around = _hash(text[start:end]), _hash(" ".join(m[0].lower() for m in words))
-        for term, at, stop in [(None, start, end), *((_hash(m[0].lower()), *m.span()) for m in words)]:
-            first = (entity, term) not in seen
-            seen.add((entity, term))
-            rows.append({"entity": entity, "term": term, "around": around, "start": at, "end": stop, "first": first})
-    return rows
+    def listed(places: Iterator[tuple[str, int, int]], name: str) -> list[dict]:
+        firsts: dict[str, tuple[int, int]] = {}
+        for value, first, last in places:
+            firsts.setdefault(value, (first, last))
+        return [
+            {name: _hash(v), f"{name}_around": _hash(" ".join(plain[max(0, a - near) : a] + plain[b : b + near]))}
+            for v, (a, b) in firsts.items()
+        ]
+
+    return listed(iter(places), "entity"), listed(((w, k, k + 1) for k, w in enumerate(names)), "term")
+
+
+def _distinct_words(text: str) -> set[str]:
+    if text.isascii():  # beyond ASCII, lower case can depend on what stands around a word
+        return set(_WORD.findall(text.lower()))
+    return {w.lower() for w in set(_WORD.findall(text))}
 
 
 def word_counts(docs: DataFrame, text_col: str) -> DataFrame:
@@ -118,30 +129,85 @@ def word_counts(docs: DataFrame, text_col: str) -> DataFrame:
         for batch in batches:
             counts: Counter = Counter()
             for text in batch.column(0).to_pylist():
-                counts.update(set(_WORD.findall((text or "").lower())))
+                counts.update(_distinct_words(text or ""))
             yield batch_of({"term": [_hash(w) for w in counts], "docs": list(counts.values())}, types)
 
     counts = docs.select(F.col(text_col).cast("string")).mapInArrow(run, "term long, docs long")
     return counts.groupBy("term").agg(F.sum("docs").alias("docs"))
 
 
-def disclosing_terms(near: DataFrame, docs: DataFrame, text_col: str, rule: Disclosure) -> DataFrame:
+def disclosing_terms(rows: DataFrame, docs: DataFrame, text_col: str, rule: Disclosure) -> DataFrame:
     """(entity, term) pairs where the term gives the entity away.
 
     With p(t, e), p(t) and p(e) as shares of texts, the pair's mutual information is
     log p(t, e) / (p(t) p(e)), and the entity's own information is -log p(e).
     """
-    times = F.sum(F.col("first").cast("long"))
-    entities = near.where("term is null").groupBy("entity").agg(times.alias("with_entity"))
-    pairs = near.where("term is not null").groupBy("entity", "term")
-    pairs = pairs.agg(times.alias("both"), F.countDistinct("around").alias("contexts"))
-    pairs = stage(pairs.where(F.col("contexts") >= rule.contexts).join(entities, "entity"), "word-pairs")
+    rows = rows.where("entities is not null")
+    # Copies of a text are counted, but their words are paired once.
+    held = rows.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies"), F.first("entities").alias("entities"))
+    held = stage(held.select("text_key", "copies", F.inline("entities")), "entities")
+    entities = held.groupBy("entity").agg(F.sum("copies").alias("with_entity"), F.count(F.lit(1)).alias("texts"))
+    held = stage(held.join(entities.where(F.col("texts") >= rule.contexts), "entity"), "repeated-entities")
+    words = rows.select("text_key", "words").join(held.select("text_key").distinct(), "text_key", "left_semi")
+    words = words.dropDuplicates(["text_key"]).select("text_key", F.inline("words"))
+    pairs = words.join(held, "text_key").groupBy("entity", "term", "with_entity").agg(
+        F.sum("copies").alias("both"), F.countDistinct("entity_around", "term_around").alias("contexts")
+    )
+    pairs = stage(pairs.where(F.col("contexts") >= rule.contexts), "word-pairs")
     n = F.lit(float(docs.count()))
     told = F.log(F.col("both") * n / (F.col("docs") * F.col("with_entity")))
     pairs = pairs.join(word_counts(docs, text_col), "term")
     return pairs.where((F.col("with_entity") < n) & (told >= rule.share * F.log(n / F.col("with_entity"))))
 
 
+_CELLS = 1 << 18
+
+
+def _bits_of(terms: DataFrame) -> np.ndarray:
+    """A bit set for each term, in 2 MB whatever their number; other words can share a bit."""
+    cell, bit = F.expr(f"shiftright(term, 6) & {_CELLS - 1}L"), F.expr("shiftleft(1L, int(term & 63L))")
+    found = terms.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(_CELLS, np.int64)
+    bits[found["cell"].to_numpy()] = found["bits"].to_numpy()
+    return bits
+
+
+def places_of(terms: DataFrame, docs: DataFrame, text_col: str) -> DataFrame:
+    """(text_key, terms): where the words in ``terms`` stand in each text that has any.
+
+    Words inside an entity are left to it.  The bits keep nearly all other words out of the
+    join, which then decides.
+    """
+    schema = "text_key long, term long, start int, end int"
+    bits, types = _bits_of(terms), arrow_types(docs.sparkSession, schema)
+
+    def places(text: str, seen: set[str], maybe: dict[str, int]) -> Iterator[tuple[int, int, int, int]]:
+        words = set(_WORD.findall(text))
+        if new := list(words - seen):
+            seen.update(new)
+            hashes = np.array([_hash(w.lower()) for w in new], np.int64)
+            hits = np.flatnonzero(bits[(hashes >> 6) & (_CELLS - 1)] >> (hashes & 63) & 1)
+            maybe.update((new[k], int(hashes[k])) for k in hits)
+        if not words.isdisjoint(maybe):
+            key, inside = _hash(text), bytearray(len(text))
+            for start, _, end in entities(text):
+                inside[start:end] = b"\1" * (end - start)
+            for m in _WORD.finditer(text):
+                if m[0] in maybe and 1 not in inside[m.start() : m.end()]:
+                    yield key, maybe[m[0]], m.start(), m.end()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen, maybe = set(), {}
+            found = [p for text in batch.column(0).to_pylist() if text for p in places(text, seen, maybe)]
+            yield batch_of({name: [p[k] for p in found] for k, name in enumerate(types.names)}, types)
+
+    texts = docs if bits.any() else docs.limit(0)
+    found = texts.select(F.col(text_col).cast("string")).mapInArrow(run, schema).join(terms, "term", "left_semi")
+    found = found.select("text_key", "start", F.lit(len(KINDS)).alias("kind"), "end").distinct()
+    return found.groupBy("text_key").agg(F.collect_list(F.struct("start", "kind", "end")).alias("terms"))
+
+
 def find_private(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rule: Disclosure = Disclosure()
 ) -> DataFrame:
@@ -149,35 +215,31 @@ def find_private(
 
     ``n_<kind>`` counts each kind found by form, and ``base_sha256`` is the digest of their
     list as ``kind:start:end`` in code points.  ``spans`` also lists, as ``term``, the words
-    that disclose an entity of the text.  A null or empty text has no spans; null and
+    that disclose an entity of any text.  A null or empty text has no spans; null and
     repeated ids are passed on.
     """
     span = "array<struct<start: int, kind: int, end: int>>"
-    near = "array<struct<entity: long, term: long, around: long, start: int, end: int, first: boolean>>"
+    hashes = "entities array<struct<entity: long, entity_around: long>>, words array<struct<term: long, term_around: long>>"
     counts = "".join(f"n_{kind} long, " for kind in KINDS)
 
     def work(ids: list, texts: list[str]) -> dict[str, list]:
         found = [entities(t) for t in texts]
+        around = [surroundings(t, f, rule.near) if f else (None, None) for t, f in zip(texts, found)]
         listed = [",".join(f"{KINDS[k]}:{start}:{end}" for start, k, end in f) for f in found]
         return {
             id_col: ids,
             **{f"n_{kind}": [sum(s[1] == k for s in f) for f in found] for k, kind in enumerate(KINDS)},
             "base_sha256": [hashlib.sha256(x.encode()).hexdigest() for x in listed],
             "base": [[{"start": s, "kind": k, "end": e} for s, k, e in f] for f in found],
-            "text_key": [_hash(t) if f else None for t, f in zip(texts, found)],
-            "near": [surroundings(t, f, rule.near) if f else None for t, f in zip(texts, found)],
+            "text_key": [_hash(t) for t in texts],
+            "entities": [e for e, _ in around],
+            "words": [w for _, w in around],
         }
 
-    schema = f"{id_col} long, {counts}base_sha256 string, base {span}, text_key long, near {near}"
+    schema = f"{id_col} long, {counts}base_sha256 string, base {span}, text_key long, {hashes}"
     rows = stage(map_texts(docs, id_col, text_col, work, schema), "private-data")
-    words = rows.where("text_key is not null").select("text_key", F.inline("near"))
-    told = disclosing_terms(words, docs, text_col, rule).select("entity", "term")
-    terms = words.join(told, ["entity", "term"]).select("text_key", "start", F.lit(len(KINDS)).alias("kind"), "end")
-    terms = terms.distinct().groupBy("text_key").agg(F.collect_list(F.struct("start", "kind", "end")).alias("terms"))
-
-    # Texts without an entity have no key and stay out of the join.
-    plain = rows.where("text_key is null").withColumn("terms", F.lit(None).cast(span))
-    joined = plain.unionByName(rows.where("text_key is not null").join(terms, "text_key", "left"))
+    told = stage(disclosing_terms(rows, docs, text_col, rule).select("term").distinct(), "disclosing-words")
+    joined = rows.join(stage(places_of(told, docs, text_col), "disclosing-places"), "text_key", "left")
     names = F.array(*map(F.lit, (*KINDS, TERM)))
     every = F.array_sort(F.concat("base", F.coalesce("terms", F.array().cast(span))))
     text = F.transform(every, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"]))

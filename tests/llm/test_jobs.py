@@ -42,6 +42,19 @@ def test_words_beside_one_address_are_disclosing(spark):
     assert "term:12:19" in spans[0] and "term:0:4" not in spans[0] and spans[30] == ""
 
 
+def test_disclosing_words_are_found_in_all_texts(spark):
+    # Made-up people and addresses; the name stands far from the address, or without it.
+    fill = " ".join(f"w{k}" for k in range(300))
+    rows = [(k, f"zorblax wrote part {k + 50}\n\n{fill}\n\nask zor@mail.example on day {k + 50}") for k in range(6)]
+    rows += [(6, "Here is Zorblax, and zorblax again"), (7, "Here is Zorblax, and zorblax again"), (None, "zorblax")]
+    rows += [(k, f"who wrote part {k} or has to ask on a day is not known, {fill}") for k in range(8, 2000)]
+    found = private_data.find_private(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "spans").collect()
+    spans = {r[0]: r[1] for r in found}
+    at = rows[0][1].index("zor@")
+    assert len(found) == len(rows) and spans[0] == f"term:0:7,email:{at}:{at + 16}"
+    assert spans[6] == spans[7] == "term:8:15,term:21:28" and spans[None] == "term:0:7" and spans[8] == ""
+
+
 def test_quality_without_labels_keeps_all(docs, spark):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert site_quality.judge(docs, labels).where("kept").count() == len(ROWS)
