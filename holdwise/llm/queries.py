@@ -5,8 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from holdwise.llm import byte_bpe, captures, near_copies, packing, phrases, private_data, secrets, sharding, site_quality, vector_search
+from holdwise.llm import (
+    byte_bpe, captures, near_copies, packing, phrases, private_data, repeated_passages, secrets, sharding, site_quality,
+    vector_search,
+)
 from holdwise.sources.tables import read_table
 
 
@@ -66,3 +70,13 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     docs, labels = read_table(spark, base, "documents"), read_table(spark, base, "labels")
     judged = site_quality.judge(docs, labels, carry=("doc_id",))
     return judged.select("row.doc_id", "quality", "toxic", "kept")
+
+
+def repeated_passages_removed(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the passages of 200 bytes or more that also stand elsewhere."""
+    cut = repeated_passages.remove_repeated(read_table(spark, base, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, r: total + r["until"] - r["since"])
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

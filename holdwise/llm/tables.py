@@ -63,3 +63,24 @@ def number_rows(stored: DataFrame, cells: Sequence[str], order: Sequence[Column]
     starts = starts.select(*cells, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
     inside = F.row_number().over(Window.partitionBy(*cells).orderBy(*order))
     return stored.join(starts, cells).withColumn(out, F.col("_start") + inside - 1).drop("_start")
+
+
+def map_few_texts(
+    docs: DataFrame, id_col: str, text_col: str, work: Callable[[list, list[str]], dict[str, list]], schema: str,
+    most: int = 500,
+) -> DataFrame:
+    """Like :func:`map_texts`, but ``work`` never gets more than ``most`` texts at a time.
+
+    That bounds the memory of work whose arrays are many times as large as its texts,
+    whatever batch size the session sends.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, most):
+                ids, texts = whole.slice(at, most).columns
+                yield batch_of(work(ids.to_pylist(), [t or "" for t in texts.to_pylist()]), types)
+
+    narrow = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    types = arrow_types(docs.sparkSession, schema)
+    return narrow.mapInArrow(run, schema)
