@@ -5,8 +5,8 @@ A passage is removed where a string of ``length`` bytes starts anywhere else too
 1. Each window of that length belongs to the place of its smallest gram hash.  Neighbouring
    windows mostly share one, so a text falls into a few spans.  Equal windows have equal grams;
    spans whose gram occurs once can be left alone.
-2. Spans with equal bytes are counted and go on as one.  Where a gram stands in different
-   surroundings, the spans' bytes are dealt by gram into cells.
+2. Where a gram's spans all have the same bytes, they are repeated as a whole.  Where they
+   differ, each different one is cut from its text, with its count, and dealt by gram into cells.
 3. A cell's spans form shards.  Each shard's suffixes are sorted alone and give its
    Burrows-Wheeler transform, over symbols of ``SYMBOL`` bytes.  The transforms are merged by
    refining how their rows interleave: each round reads them in the present order and sorts
@@ -24,7 +24,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdwise.llm.phrases import _mix
@@ -33,10 +33,10 @@ from holdwise.operators.staging import stage
 
 GRAM = 50
 SYMBOL = 25
-CELL_BYTES = 1_000_000
-SHARD_BYTES = 200_000
+CELL_BYTES = 300_000
+SHARD_BYTES = 60_000
 MOST_BODIES = 4_000
-BYTES_AT_ONCE = 2_000_000
+BYTES_AT_ONCE = 100_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -93,6 +93,15 @@ def cut_spans(texts: list[bytes], length: int) -> dict[str, np.ndarray]:
     }
 
 
+def stable_order(numbers: np.ndarray) -> np.ndarray:
+    """Positions of small numbers in rising order, equal ones as they stand.
+
+    Sorting each number together with its position is several times as fast as ``argsort``.
+    """
+    bits = np.int64(len(numbers).bit_length())
+    return np.sort(numbers << bits | np.arange(len(numbers))) & ((np.int64(1) << bits) - 1)
+
+
 def sort_shard(symbols: np.ndarray, left: np.ndarray, length: int) -> np.ndarray:
     """Suffixes of a shard in the order of their first ``length // SYMBOL`` symbols.
 
@@ -101,7 +110,7 @@ def sort_shard(symbols: np.ndarray, left: np.ndarray, length: int) -> np.ndarray
     """
     rank, reach = symbols, SYMBOL
     while True:
-        order = np.argsort(rank, kind="stable")
+        order = stable_order(rank)
         if reach >= length:
             return order
         dense = np.empty(len(rank), dtype=np.int64)
@@ -126,7 +135,7 @@ def merge_shards(shards: list[tuple[np.ndarray, np.ndarray]], rounds: int) -> tu
     for _ in range(rounds):
         for k, before in enumerate(shards):
             symbol[origin == k] = before
-        order = np.argsort(symbol, kind="stable")
+        order = stable_order(symbol)
         origin, sorted_symbols, earlier = origin[order], symbol[order], block[order]
         ends = (np.diff(sorted_symbols, prepend=sorted_symbols[:1]) != 0) | (np.diff(earlier, prepend=earlier[:1]) != 0)
         block = np.cumsum(ends)
@@ -142,7 +151,8 @@ def repeated_windows(bodies: list[bytes], counts: np.ndarray, length: int) -> li
     left = np.repeat(ends, sizes) - 1 - np.arange(len(data))
     symbols = np.zeros(len(data), dtype=np.int64)
     full = np.flatnonzero(left >= SYMBOL)
-    symbols[full] = (Hashes(data).of(full, SYMBOL) >> np.uint64(1)).astype(np.int64) | 1
+    # Equal symbols get equal numbers from 1; their order doesn't matter.
+    symbols[full] = np.unique(Hashes(data).of(full, SYMBOL), return_inverse=True)[1] + 1
     inside = np.repeat(ends - sizes, sizes)
     before = np.zeros(len(data), dtype=np.int64)
     later = np.flatnonzero(np.arange(len(data)) - inside >= SYMBOL)
@@ -174,75 +184,86 @@ def ranges(flags: np.ndarray) -> list[dict[str, int]]:
 RANGES = "array<struct<since: long, until: long>>"
 
 
-def _spans(stored: DataFrame, length: int) -> DataFrame:
+def _spans(texts: DataFrame, length: int) -> DataFrame:
     schema = "row long, start long, windows long, gram long, body long"
-    types = arrow_types(stored.sparkSession, schema)
+    types = arrow_types(texts.sparkSession, schema)
 
-    def flush(rows: list[int], texts: list[bytes]) -> pa.RecordBatch:
-        out = cut_spans(texts, length)
+    def flush(rows: list[int], some: list[bytes]) -> pa.RecordBatch:
+        out = cut_spans(some, length)
         out["row"] = np.array(rows, dtype=np.int64)[out.pop("text")]
         return batch_of(out, types)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, texts, size = [], [], 0
+            rows, some, size = [], [], 0
             for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 rows.append(row)
-                texts.append((text.as_py() or "").encode())
-                size += len(texts[-1])
+                some.append(text.as_py().encode())
+                size += len(some[-1])
                 if size > BYTES_AT_ONCE:
-                    yield flush(rows, texts)
-                    rows, texts, size = [], [], 0
-            yield flush(rows, texts)
-
-    return stored.select("row", "text").mapInArrow(run, schema)
-
-
-def _bodies(stored: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The bytes of ``wanted`` spans (row, start, size and further columns), cut from their texts."""
-    per_row = wanted.groupBy("row").agg(F.collect_list(F.struct(*[c for c in wanted.columns if c != "row"])).alias("spans"))
-    held = stored.select("row", F.encode("text", "UTF-8").alias("data")).join(per_row, "row")
+                    yield flush(rows, some)
+                    rows, some, size = [], [], 0
+            yield flush(rows, some)
+
+    return texts.select("row", "text").mapInArrow(run, schema)
+
+
+def _surroundings(texts: DataFrame, mixed: DataFrame, length: int) -> DataFrame:
+    """``mixed`` spans by gram and body: how many there are, and their bytes, cut from one text each."""
+    one = F.min(F.struct("row", "start", "windows")).alias("one")
+    bodies = mixed.groupBy("gram", "body").agg(F.count(F.lit(1)).alias("n"), one)
+    size = (F.col("one.windows") + length - 1).alias("size")
+    span = F.struct(F.col("one.start").alias("start"), size, "gram", "body", "n")
+    wanted = bodies.select("one.row", span.alias("span")).groupBy("row").agg(F.collect_list("span").alias("spans"))
+    # Equal texts have one row number, and one of them is enough.
+    held = texts.groupBy("row").agg(F.min("text").alias("text")).join(wanted, "row")
     cut = F.expr("substring(data, cast(span.start + 1 as int), cast(span.size as int))")
-    return held.select("data", F.explode("spans").alias("span")).select("span.*", cut.alias("bytes"))
+    spans = held.select(F.encode("text", "UTF-8").alias("data"), F.explode("spans").alias("span"))
+    return spans.select("span.gram", "span.body", "span.n", "span.size", cut.alias("bytes"))
 
 
-def find_repeated(stored: DataFrame, length: int) -> DataFrame:
-    """``row`` and ``found``: ranges of bytes whose window of ``length`` occurs elsewhere too.
-
-    ``stored`` is a stored table of ``row``, a unique number, and ``text``.
-    """
-    spans = stage(_spans(stored, length), "spans")
-    one = F.min(F.struct("row", "start", "windows"))
-    bodies = stage(spans.groupBy("gram", "body").agg(F.count(F.lit(1)).alias("n"), one.alias("one")), "bodies")
-    grams = bodies.groupBy("gram").agg(F.sum("n").alias("places"), F.count(F.lit(1)).alias("bodies")).where("places > 1")
-    shared = bodies.join(grams, "gram")
-    whole = F.array(F.struct(F.lit(0).cast("long").alias("since"), F.col("one.windows").alias("until")))
-    alike = shared.where("bodies = 1").select("gram", "body", whole.alias("found"))
-
-    size = F.col("one.windows") + length - 1
-    wanted = shared.where("bodies > 1").select("one.row", "one.start", size.alias("size"), "gram", "body", "n", "bodies")
-    mixed = stage(_bodies(stored, wanted), "surroundings")
-    few, many = mixed.where(F.col("bodies") <= MOST_BODIES), mixed.where(F.col("bodies") > MOST_BODIES)
-    cells = int((few.agg(F.sum("size")).first()[0] or 0) // CELL_BYTES) + 1
+def _merge_cells(bodies: DataFrame, length: int) -> DataFrame:
+    cells = int((bodies.agg(F.sum("size")).first()[0] or 0) // CELL_BYTES) + 1
 
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
         flags = repeated_windows(cell["bytes"].map(bytes).tolist(), cell["n"].to_numpy(), length)
         return pd.DataFrame({"gram": cell["gram"], "body": cell["body"], "found": [ranges(f) for f in flags]})
 
-    keyed = few.select("gram", "body", "n", "bytes", F.pmod("gram", F.lit(cells)).alias("cell"))
-    merged = keyed.groupBy("cell").applyInPandas(compare, f"gram long, body long, found {RANGES}")
+    keyed = bodies.select("gram", "body", "n", "bytes", F.pmod("gram", F.lit(cells)).alias("cell"))
+    return keyed.groupBy("cell").applyInPandas(compare, f"gram long, body long, found {RANGES}")
 
-    places = F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - length))
-    window = F.sha2(F.expr(f"substring(bytes, cast(at + 1 as int), {length})"), 256)
-    single = many.select("gram", "body", "n", "bytes", places.alias("at")).select("gram", "body", "n", "at", window.alias("window"))
-    twice = single.groupBy("window").agg(F.sum("n").alias("places")).where("places > 1").select("window")
+
+def _count_windows(bodies: DataFrame, length: int) -> DataFrame:
+    places = F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - length)).alias("at")
+    window = F.sha2(F.expr(f"substring(bytes, cast(at + 1 as int), {length})"), 256).alias("window")
+    single = bodies.select("gram", "body", "n", "bytes", places).select("gram", "body", "n", "at", window)
+    twice = single.groupBy("window").agg(F.sum("n").alias("places")).where("places > 1")
     at = F.struct(F.col("at").alias("since"), (F.col("at") + 1).alias("until"))
-    counted = single.join(twice, "window", "left_semi").groupBy("gram", "body").agg(F.collect_list(at).alias("found"))
+    return single.join(twice, "window", "left_semi").groupBy("gram", "body").agg(F.collect_list(at).alias("found"))
+
 
-    found = stage(alike.unionByName(merged).unionByName(counted).where(F.size("found") > 0), "repeated")
-    hits = spans.join(found, ["gram", "body"])
+def find_repeated(texts: DataFrame, length: int) -> DataFrame:
+    """``row`` and ``found``: ranges of bytes whose window of ``length`` occurs elsewhere too.
+
+    ``texts`` has ``text`` and ``row``, a number that equal texts share and others don't.
+    """
+    of_gram = Window.partitionBy("gram")
+    seen = _spans(texts, length).select(
+        "*", F.count(F.lit(1)).over(of_gram).alias("places"),
+        (F.min("body").over(of_gram) != F.max("body").over(of_gram)).alias("mixed"),
+    )
+    shared = stage(seen.where("places > 1").drop("places"), "shared-spans")
+    bodies = stage(_surroundings(texts, shared.where("mixed"), length), "surroundings")
+    crowded = bodies.groupBy("gram").agg(F.count(F.lit(1)).alias("bodies")).where(F.col("bodies") > MOST_BODIES)
+    merged = _merge_cells(bodies.join(crowded, "gram", "left_anti"), length)
+    counted = _count_windows(bodies.join(crowded, "gram", "left_semi"), length)
+    found = merged.unionByName(counted).where(F.size("found") > 0)
+
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("since"), F.col("windows").alias("until"))).alias("found")
+    alike = shared.where("not mixed").select("row", "start", whole)
+    hits = alike.unionByName(shared.where("mixed").join(found, ["gram", "body"]).select("row", "start", "found"))
     moved = F.transform("found", lambda r: F.struct((r["since"] + F.col("start")).alias("since"), (r["until"] + F.col("start") + length - 1).alias("until")))
-    return hits.groupBy("row").agg(F.flatten(F.collect_list(moved)).alias("found"))
+    return hits.groupBy("row").agg(F.flatten(F.collect_set(moved)).alias("found"))
 
 
 def remove_repeated(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -257,9 +278,9 @@ def remove_repeated(docs: DataFrame, length: int = 200, id_col: str = "doc_id",
     """
     if length <= GRAM or length % SYMBOL or (length // SYMBOL) & (length // SYMBOL - 1):
         raise ValueError(f"length must be {SYMBOL} times a power of two, and more than {GRAM}")
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    stored = stage(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), text.alias("text")), "texts")
-    joined = stored.join(find_repeated(stored, length), "row", "left").select("id", "text", "found")
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    texts = texts.withColumn("row", F.xxhash64("text"))
+    joined = texts.join(find_repeated(texts, length), "row", "left").select("id", "text", "found")
     schema = f"{id_col} {dict(docs.dtypes)[id_col]}, n_bytes long, spans {RANGES}, kept binary"
     types = arrow_types(docs.sparkSession, schema)
 
