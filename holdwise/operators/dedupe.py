@@ -17,17 +17,20 @@ from pyspark.sql import functions as F
 from holdwise import schema as S
 
 
-def latest_by_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+def latest_by_key(df: DataFrame, keys: Sequence[str], version: str | Sequence[str]) -> DataFrame:
     """One row per key: the row with the greatest ``version``; other columns unchanged.
 
+    Several version columns are compared in turn; a null is less than any value.
+
     Rows whose key equals another's and whose version ties must be identical, so the
     result does not depend on input order or partitioning.
     """
     keys = list(keys)
-    rest = [c for c in df.columns if c not in keys and c != version]
-    packed = F.max(F.struct(F.col(version), *[F.col(c) for c in rest])).alias("_latest")
+    versions = [version] if isinstance(version, str) else list(version)
+    packed_cols = [*versions, *[c for c in df.columns if c not in keys and c not in versions]]
+    packed = F.max(F.struct(*[F.col(c) for c in packed_cols])).alias("_latest")
     out = df.groupBy(*keys).agg(packed)
-    return out.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in [version, *rest]]).select(
+    return out.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in packed_cols]).select(
         *df.columns
     )
 

@@ -3,8 +3,8 @@
 Statistics are fitted on training rows only, as distributed aggregates over a long
 (feature, value) form, so all features are fitted in one pass.  Medians are exact (a
 distributed selection over distinct values); :func:`approx_numeric_fills` offers a
-bounded-memory sketch for very large tables.  Only the fitted statistics reach the
-Spark driver: twelve fills, means and scales, four modes and the category vocabularies.
+bounded-memory sketch for very large tables.  One row per feature reaches the Spark driver.
+The category vocabulary is a stored table; only a classifier's design collects it.
 
 Design positions: first ``num__<feature>`` for each numeric with a fill value, in
 feature order, then ``cat__<feature>_<category>`` for each vocabulary entry of FLEET,
@@ -16,12 +16,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from holdwise import schema as S
 from holdwise.functions.features import nan_to_null
+from holdwise.operators.ordering import with_positions
 from holdwise.operators.stats import exact_quantiles
 
 
@@ -97,8 +97,9 @@ def category_modes(train: DataFrame, features: Sequence[str] = S.CATEGORICAL) ->
 def vocabulary(train: DataFrame, features: Sequence[str] = S.CATEGORICAL, modes: dict[str, str] | None = None) -> DataFrame:
     """feature, category, slot (0-based, code-point order within the feature), n_rows.
 
-    Nulls take the mode fill when ``modes`` is given.  The distinct-category table is
-    small, so the per-feature numbering window runs on aggregated rows only.
+    Nulls take the mode fill when ``modes`` is given.  The categories are numbered across
+    sorted ranges, so a vocabulary that grows with the data never lies in one task; the
+    result is a stored table.
     """
     cols = {}
     for f in features:
@@ -106,8 +107,10 @@ def vocabulary(train: DataFrame, features: Sequence[str] = S.CATEGORICAL, modes:
         cols[f] = F.coalesce(c, F.lit(modes[f])) if modes and modes.get(f) is not None else c
     long = _long_categorical(train.withColumns(cols), features).where(F.col("value").isNotNull())
     counts = long.groupBy("feature", F.col("value").alias("category")).agg(F.count(F.lit(1)).alias("n_rows"))
-    w = Window.partitionBy("feature").orderBy("category")
-    return counts.select("feature", "category", (F.row_number().over(w) - 1).cast("int").alias("slot"), "n_rows")
+    placed = with_positions(counts, ["feature", "category"], "_place")
+    first = placed.groupBy("feature").agg(F.min("_place").alias("_first"))
+    slot = (F.col("_place") - F.col("_first")).cast("int").alias("slot")
+    return placed.join(first, "feature").select("feature", "category", slot, "n_rows")
 
 
 def class_weights(train: DataFrame, label: str = S.LABEL) -> DataFrame:
@@ -147,65 +150,83 @@ class DesignSpec:
         return out
 
 
-def fit_design(train: DataFrame, numeric: Sequence[str] = S.NUMERIC, categorical: Sequence[str] = S.CATEGORICAL, approximate: bool = False) -> DesignSpec:
-    """Fit every preprocessing statistic on ``train`` and collect the small result.
-
-    A numeric with no training value has no fill and is left out of the design.
-    """
+def fit_numeric(
+    train: DataFrame, numeric: Sequence[str] = S.NUMERIC, approximate: bool = False
+) -> tuple[tuple[str, float, float, float], ...]:
+    """(feature, fill, mean, scale) of each numeric; one without a training value is left out."""
     fills_df = approx_numeric_fills(train, numeric) if approximate else numeric_fills(train, numeric)
     fills = {r["feature"]: r["fill_value"] for r in fills_df.collect() if r["fill_value"] is not None}
     scales = {r["feature"]: (r["mean"], r["scale"]) for r in scaling(train, fills).collect()}
-    modes = {r["feature"]: r["fill_value"] for r in category_modes(train, categorical).collect()}
-    vocab_rows = vocabulary(train, categorical, modes).select("feature", "category", "slot").collect()
+    return tuple((f, float(fills[f]), float(scales[f][0]), float(scales[f][1])) for f in numeric if f in fills)
+
+
+def fit_modes(train: DataFrame, categorical: Sequence[str] = S.CATEGORICAL) -> dict[str, str | None]:
+    return {r["feature"]: r["fill_value"] for r in category_modes(train, categorical).collect()}
+
+
+def fit_design(train: DataFrame, numeric: Sequence[str] = S.NUMERIC, categorical: Sequence[str] = S.CATEGORICAL, approximate: bool = False) -> DesignSpec:
+    """Fit every preprocessing statistic on ``train`` and collect the result, as a classifier needs it.
+
+    ``train`` is read several times and should be a stored table.
+    """
+    modes = fit_modes(train, categorical)
     vocab: dict[str, list[tuple[int, str]]] = {f: [] for f in categorical}
-    for r in vocab_rows:
+    for r in vocabulary(train, categorical, modes).select("feature", "category", "slot").collect():
         vocab[r["feature"]].append((r["slot"], r["category"]))
-    num = tuple((f, float(fills[f]), float(scales[f][0]), float(scales[f][1])) for f in numeric if f in fills)
     cat = tuple((f, modes.get(f), tuple(c for _, c in sorted(vocab[f]))) for f in categorical)
-    return DesignSpec(num, cat)
-
+    return DesignSpec(fit_numeric(train, numeric, approximate), cat)
 
-def design_long(rows: DataFrame, spec: DesignSpec, id_col: str = S.SEQ_ID) -> DataFrame:
-    """Long-form design: (id, position, feature, value) for numerics and present indicators.
 
-    Categories outside the vocabulary produce no indicator row.  The vocabulary is a
-    small fitted table joined on (feature, category).
-    """
-    spark = rows.sparkSession
+def _design_rows(
+    rows: DataFrame, numeric: Sequence[tuple[str, float, float, float]], modes: dict[str, str | None],
+    positions: DataFrame, id_col: str,
+) -> DataFrame:
+    """(id, position, feature, value); ``positions`` has the place of every (feature, category)."""
+    cat_items = []
+    for f, mode in modes.items():
+        v = F.col(f).cast("string")
+        cat_items.append(F.struct(F.lit(f).alias("_feature"), (v if mode is None else F.coalesce(v, F.lit(mode))).alias("category")))
+    cats = rows.select(F.col(id_col), F.inline(F.array(*cat_items)))
+    name = F.concat(F.lit("cat__"), "_feature", F.lit("_"), "category").alias("feature")
+    indicators = cats.join(positions, ["_feature", "category"]).select(id_col, "position", name, F.lit(1.0).alias("value"))
+    if not numeric:
+        return indicators
     num_items = [
         F.struct(
             F.lit(i).alias("position"),
             F.lit(f"num__{f}").alias("feature"),
             ((_fill_expr(f, fill) - F.lit(mean)) / F.lit(scale)).alias("value"),
         )
-        for i, (f, fill, mean, scale) in enumerate(spec.numeric)
+        for i, (f, fill, mean, scale) in enumerate(numeric)
     ]
-    numeric = rows.select(F.col(id_col), F.inline(F.array(*num_items))) if num_items else None
-    cat_items = []
-    for f, mode, _ in spec.categorical:
-        v = F.col(f).cast("string")
-        if mode is not None:
-            v = F.coalesce(v, F.lit(mode))
-        cat_items.append(F.struct(F.lit(f).alias("_feature"), v.alias("category")))
-    cats = rows.select(F.col(id_col), F.inline(F.array(*cat_items)))
+    return rows.select(F.col(id_col), F.inline(F.array(*num_items))).unionByName(indicators)
+
+
+def design_long(rows: DataFrame, spec: DesignSpec, id_col: str = S.SEQ_ID) -> DataFrame:
+    """Long-form design: (id, position, feature, value) for numerics and present indicators.
+
+    Categories outside the vocabulary produce no indicator row.
+    """
     offsets = spec.offsets()
-    vocab_rows = [
-        (f, c, offsets[f] + slot, f"cat__{f}_{c}")
-        for f, _, vocab in spec.categorical
-        for slot, c in enumerate(vocab)
-    ]
-    vocab = spark.createDataFrame(
-        vocab_rows,
-        T.StructType(
-            [
-                T.StructField("_feature", T.StringType()),
-                T.StructField("category", T.StringType()),
-                T.StructField("position", T.IntegerType()),
-                T.StructField("feature", T.StringType()),
-            ]
-        ),
-    )
-    indicators = cats.join(vocab, ["_feature", "category"]).select(
-        id_col, "position", "feature", F.lit(1.0).alias("value")
-    )
-    return indicators if numeric is None else numeric.unionByName(indicators)
+    places = [(f, c, offsets[f] + slot) for f, _, vocab in spec.categorical for slot, c in enumerate(vocab)]
+    positions = rows.sparkSession.createDataFrame(places, "_feature string, category string, position int")
+    return _design_rows(rows, spec.numeric, {f: mode for f, mode, _ in spec.categorical}, positions, id_col)
+
+
+def assemble(rows: DataFrame, train: DataFrame, id_col: str = S.SEQ_ID) -> DataFrame:
+    """The long-form design of ``rows`` with statistics fitted on ``train``.
+
+    Unlike :func:`design_long` this keeps the vocabulary in a stored table, which the rows are
+    joined with; only one row per feature reaches the Spark driver.
+    """
+    numeric, modes = fit_numeric(train), fit_modes(train)
+    vocab = vocabulary(train, S.CATEGORICAL, modes)
+    sizes = {r["feature"]: r["n"] for r in vocab.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
+    starts, at = [], len(numeric)
+    for f in S.CATEGORICAL:
+        starts.append((f, at))
+        at += sizes.get(f, 0)
+    starts = rows.sparkSession.createDataFrame(starts, "feature string, _start int")
+    place = (F.col("_start") + F.col("slot")).alias("position")
+    positions = vocab.join(starts, "feature").select(F.col("feature").alias("_feature"), "category", place)
+    return _design_rows(rows, numeric, modes, positions, id_col)

@@ -30,7 +30,8 @@ def threshold_table(df: DataFrame, groups: Sequence[str], y: str = "y_true", s:
         F.sum(F.col(y).cast("long")).alias("pos"),
         F.sum(1 - F.col(y).cast("long")).alias("neg"),
     ).withColumn("one", F.lit(1).cast("long"))
-    cum = running_totals(agg, groups, "score", ["pos", "neg", "one"], ascending=False)
+    agg = stage(agg, "scores")
+    cum = running_totals(agg, groups, "score", ["pos", "neg", "one"], ascending=False, stored=True)
     totals = agg.groupBy(*groups).agg(
         F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.count(F.lit(1)).alias("m")
     )

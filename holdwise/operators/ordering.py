@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdwise import schema as S
-from holdwise.operators.staging import stage
 from holdwise.session import ensure_checkpoint_dir
 
 _PID = "_part"
@@ -88,20 +87,21 @@ def label_split(positioned: DataFrame, test_size: float = 0.2, pos_col: str = S.
 def split_boundary(rows: DataFrame, test_size: float = 0.2) -> tuple | None:
     """The (``start_ts``, ``SEQ_ID``) of the first test row in time order; None without one.
 
-    Rows are counted per start time, which is a small table, and only the rows that share
-    the start time at the cut are put in order.
+    Rows are counted per day, a table no longer than the calendar, and only the day that
+    holds the cut is put in order.  ``rows`` is read twice and should be a stored table.
     """
-    per_time = stage(rows.groupBy(S.START_TS).agg(F.count(F.lit(1)).alias("_n")), "start-times")
-    total = per_time.agg(F.sum("_n")).first()[0] or 0
-    cut = int(total * (1.0 - float(test_size)))
-    before = F.sum("_n").over(Window.orderBy(S.START_TS)) - F.col("_n")
-    at = per_time.withColumn("_before", before).where((F.col("_before") <= cut) & (cut < F.col("_before") + F.col("_n")))
-    found = at.first()
-    if found is None:
+    day = F.to_date(S.START_TS)
+    per_day = rows.groupBy(day.alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
+    days = per_day.select(
+        "_day", "_n", (F.sum("_n").over(Window.orderBy("_day")) - F.col("_n")).alias("_before"), F.sum("_n").over(Window.partitionBy()).alias("_total")
+    )
+    cut = split_point(F.col("_total"), test_size)
+    at = days.where((F.col("_before") <= cut) & (cut < F.col("_before") + F.col("_n"))).withColumn("_cut", cut).first()
+    if at is None:
         return None
-    tied = rows.where(F.col(S.START_TS) == F.lit(found[S.START_TS]).cast(rows.schema[S.START_TS].dataType)).select(S.SEQ_ID)
-    place = with_positions(tied, [S.SEQ_ID], "_place").where(F.col("_place") == cut - found["_before"])
-    return found[S.START_TS], place.first()[S.SEQ_ID]
+    of_day = with_positions(rows.where(day == F.lit(at["_day"])).select(S.START_TS, S.SEQ_ID), [S.START_TS, S.SEQ_ID], "_place")
+    found = of_day.where(F.col("_place") == at["_cut"] - at["_before"]).first()
+    return found[S.START_TS], found[S.SEQ_ID]
 
 
 def split_at(rows: DataFrame, boundary: tuple | None) -> DataFrame:

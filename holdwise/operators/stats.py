@@ -50,16 +50,18 @@ def running_totals(
     sums: Sequence[str],
     ascending: bool = True,
     prefix: str = "cum_",
+    stored: bool = False,
 ) -> DataFrame:
     """Add ``cum_<c>``: inclusive running sums of ``sums`` per group in ``order_col`` order.
 
     ``order_col`` must be a non-null double unique within each group.  The result is
-    exact: integer sums stay integers.
+    exact: integer sums stay integers.  ``stored`` says that ``df`` is a stored table already.
     """
     groups = list(groups)
     key = "_order_key"
     # Stored once: the boundary pass and the window pass both read this copy.
-    keyed = stage(df.withColumn(key, F.col(order_col).cast("double")), "running-totals")
+    keyed = df.withColumn(key, F.col(order_col).cast("double"))
+    keyed = keyed if stored else stage(keyed, "running-totals")
     splits = quantile_splits(keyed, key, bucket_count(df))
     bucketed = add_bucket(keyed, key, splits)
     totals = bucketed.groupBy(*groups, _BUCKET).agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
@@ -107,9 +109,10 @@ def values_at_ranks(
     column per rank (null when the rank is out of range).
     """
     groups = list(groups)
+    counts = stage(counts, "value-counts")
     sizes = counts.groupBy(*groups).agg(F.sum("_cnt").alias("_n"))
     sizes = sizes.select(*groups, "_n", *[expr.alias(f"_r_{name}") for name, expr in ranks.items()])
-    cum = running_totals(counts, groups, value, ["_cnt"])
+    cum = running_totals(counts, groups, value, ["_cnt"], stored=True)
     first = F.col("cum__cnt") - F.col("_cnt")
     last = F.col("cum__cnt") - F.lit(1)
     joined = cum.join(sizes, groups) if groups else cum.crossJoin(F.broadcast(sizes))

@@ -12,7 +12,7 @@ from holdwise import schema as S
 from holdwise.operators import policy, reports
 from holdwise.plans import inputs
 from holdwise.plans.outputs import write_parquet
-from holdwise.settings import TRAINING_RUN, GridCosts
+from holdwise.settings import GridCosts
 from holdwise.sources import tables
 from holdwise.sources.sinks import write_csv, write_json
 
@@ -21,7 +21,7 @@ BINARY_MODEL = "forest_v1"
 
 
 def _training_costs(spark: SparkSession, base: str) -> GridCosts:
-    return TRAINING_RUN
+    return inputs.cost_case(spark, base, "training_run")
 
 
 def _grid_decisions(spark: SparkSession, base: str, keep=("SEQ_ID",)) -> DataFrame:
@@ -92,7 +92,7 @@ def policy_comparison(spark: SparkSession, base: str) -> DataFrame:
 
 def policy_comparison_by_model(spark: SparkSession, base: str) -> DataFrame:
     """The three policies under each score source (beta median per model)."""
-    rows = inputs.split_modeling(spark, base).where(F.col(S.SPLIT) == "test")
+    rows = inputs.split_modeling(spark, base, columns=inputs.COST_INPUTS).where(F.col(S.SPLIT) == "test")
     from holdwise.operators.scores import attach_scores
 
     scored = attach_scores(rows, inputs.latest(spark, base))

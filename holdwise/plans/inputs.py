@@ -13,10 +13,16 @@ from holdwise import schema as S
 from holdwise.operators import dedupe, prepare
 from holdwise.operators.ordering import split_at, split_boundary
 from holdwise.operators.scores import attach_scores
+from holdwise.operators.staging import stage
 from holdwise.settings import DEFAULT_SETUP, GridCosts
 from holdwise.sources import tables
 
 
+# Stored columns that the model features and the label come from, and those of the cost models.
+FEATURE_INPUTS = [*S.CATEGORICAL, *S.STORED_NUMERIC, S.HOURS_COL, S.OUTCOME_COL]
+COST_INPUTS = ["BASE", *S.STORED_NUMERIC, *S.EXTRA_NUMERIC, S.HOURS_COL, S.OUTCOME_COL]
+
+
 def current(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
     """Current records; with ``columns``, only those (plus the key and version) are read.
 
@@ -49,12 +55,19 @@ def modeling(spark: SparkSession, base: str, columns: list[str] | None = None) -
 def split_modeling(
     spark: SparkSession, base: str, test_size: float = DEFAULT_SETUP.test_size, columns: list[str] | None = None
 ) -> DataFrame:
-    """Modeling rows with ``split`` (``train`` or ``test``).
+    """Modeling rows with ``split`` (``train`` or ``test``), reading only ``columns`` if given.
 
-    The cut is found on dates and ids alone, and is then a plain condition on each row.
+    The rows are stored once.  The cut is found on the stored dates and ids and is then a
+    plain condition on each row, so the landed table is read and de-duplicated once, however
+    many statistics a job takes from the result.
     """
-    cut = split_boundary(clean_rows(spark, base, []).select(S.START_TS, S.SEQ_ID), test_size)
-    return split_at(modeling(spark, base, columns), cut)
+    rows = stage(modeling(spark, base, columns), "modeling-rows")
+    return split_at(rows, split_boundary(rows.select(S.START_TS, S.SEQ_ID), test_size))
+
+
+def split_features(spark: SparkSession, base: str) -> DataFrame:
+    """Split modeling rows with the 16 features and the label alone."""
+    return split_modeling(spark, base, columns=FEATURE_INPUTS)
 
 
 def latest(spark: SparkSession, base: str) -> DataFrame:
@@ -67,8 +80,8 @@ def scored(spark: SparkSession, base: str) -> DataFrame:
 
 
 def scored_test(spark: SparkSession, base: str, model_name: str = "logit_v1") -> DataFrame:
-    """Test-split modeling rows with one model's latest score."""
-    rows = split_modeling(spark, base).where(F.col("split") == "test")
+    """Test-split modeling rows, as far as the cost models read them, with one model's latest score."""
+    rows = split_modeling(spark, base, columns=COST_INPUTS).where(F.col("split") == "test")
     scores = latest(spark, base).where(F.col("model_name") == model_name)
     return attach_scores(rows, scores, DEFAULT_SETUP.threshold)
 

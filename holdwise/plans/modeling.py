@@ -30,7 +30,7 @@ FOREST = "random_forest"
 
 
 def _train(spark: SparkSession, base: str) -> DataFrame:
-    return inputs.split_modeling(spark, base).where(F.col(S.SPLIT) == "train")
+    return inputs.split_features(spark, base).where(F.col(S.SPLIT) == "train")
 
 
 def model_folder(spark: SparkSession) -> str:
@@ -73,16 +73,15 @@ def class_weights(spark: SparkSession, base: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, base: str) -> DataFrame:
-    rows = inputs.split_modeling(spark, base)
-    spec = encoding.fit_design(rows.where(F.col(S.SPLIT) == "train"))
-    return encoding.design_long(rows, spec)
+    rows = inputs.split_features(spark, base)
+    return encoding.assemble(rows, rows.where(F.col(S.SPLIT) == "train"))
 
 
 # ---------------------------------------------------------------- model fits
 
 
-def _fit(spark: SparkSession, base: str, kind: str, **kw):
-    rows = inputs.split_modeling(spark, base)
+def _fit(spark: SparkSession, base: str, kind: str, columns: list[str] = inputs.FEATURE_INPUTS, **kw):
+    rows = inputs.split_modeling(spark, base, columns=columns)
     train = rows.where(F.col(S.SPLIT) == "train")
     spec = encoding.fit_design(train)
     return rows, spec, models.fit_pipeline(train, spec, kind, **kw)
@@ -159,7 +158,7 @@ def _saved_logistic(spark: SparkSession, base: str) -> tuple[PipelineModel, str]
 def model_load(spark: SparkSession, base: str) -> DataFrame:
     """Load the first saved logistic pipeline and score the test rows; fail when none exists."""
     model, path = models.load_first(spark, logistic_candidates(spark))
-    rows = inputs.split_modeling(spark, base).where(F.col(S.SPLIT) == "test")
+    rows = inputs.split_features(spark, base).where(F.col(S.SPLIT) == "test")
     return models.score(model, rows).withColumn("model_path", F.lit(path))
 
 
@@ -190,7 +189,7 @@ def training_job(spark: SparkSession, base: str) -> DataFrame:
     case; the policy comparison, the sensitivity sweep and the hold shares are written
     as reports.  Returns the metrics of both models.
     """
-    rows = inputs.split_modeling(spark, base)
+    rows = inputs.split_features(spark, base)
     train = rows.where(F.col(S.SPLIT) == "train")
     spec = encoding.fit_design(train)
     results = []
@@ -216,7 +215,7 @@ def training_job(spark: SparkSession, base: str) -> DataFrame:
 
 def decision_job(spark: SparkSession, base: str) -> DataFrame:
     """Fit the forest, score the test rows, write the binary table and its summary."""
-    rows, _, model = _fit(spark, base, "forest")
+    rows, _, model = _fit(spark, base, "forest", columns=[*inputs.FEATURE_INPUTS, *S.EXTRA_NUMERIC])
     models.save_model(model, model_folder(spark), FOREST)
     test = rows.where(F.col(S.SPLIT) == "test")
     scored = models.score(model, test, keep=test.columns)
