@@ -260,6 +260,55 @@ def sweep_decisions(
     ).withColumn("expected_benefit_vs_no_hold", F.col("cost_no_hold") - F.col("recommended_cost"))
 
 
+def backtest(
+    scored: DataFrame,
+    cases: DataFrame,
+    group: str = "model_name",
+    fixed_hold: int = 5,
+    p: str = "p_spoilage",
+    y: str = "y_true",
+    weights: GridWeights = GridWeights(),
+    penalty: float = GridCosts().hold_penalty_per_min2,
+) -> DataFrame:
+    """What each hold policy would have cost, given what then happened.
+
+    A hold's actual cost is its grid cost with the outcome in place of the predicted risk.
+    Per case and ``group`` the policies are never holding, always holding ``fixed_hold``
+    minutes, the recommended hold, and the hold that the outcome shows to be cheapest
+    (perfect foresight); ``regret`` is a policy's mean cost over that of perfect foresight.
+    Severity and beta are computed once per row, and one aggregate serves all cases.
+    """
+    base = with_grid_beta(with_grid_severity(scored, weights), weights, groups=[group])
+    base = base.select(group, F.col(p).cast("double").alias("_p"), F.col(y).cast("double").alias("_y"), "severity_proxy", "beta_proxy")
+
+    def cost(risk: str, hold: Column) -> Column:
+        unit_costs = F.col("delay_cost_per_min").cast("double"), F.col("disruption_cost").cast("double")
+        return C.grid_cost(F.col(risk), F.col("beta_proxy"), F.col("severity_proxy"), hold, *unit_costs, penalty)
+
+    def best(risk: str) -> Column:
+        return C.cheapest(F.transform("hold_options", lambda h: F.struct(cost(risk, h).alias("cost"), h.alias("hold"))))["hold"]
+
+    holds = {
+        "No Hold": F.lit(0), f"Always Hold {fixed_hold}": F.lit(fixed_hold),
+        "Model Recommended": F.col("_advised"), "Perfect Foresight": F.col("_foreseen"),
+    }
+    crossed = base.crossJoin(cases.select("case_id", "delay_cost_per_min", "disruption_cost", "hold_options"))
+    chosen = crossed.withColumns({"_advised": best("_p"), "_foreseen": best("_y")})
+    means = []
+    for i, hold in enumerate(holds.values()):
+        means += [F.avg(hold.cast("double")).alias(f"_h{i}"), F.avg(cost("_y", hold)).alias(f"_c{i}")]
+    wide = chosen.groupBy("case_id", group).agg(F.count(F.lit(1)).alias("n_rows"), *means)
+    foreseen = F.col(f"_c{len(holds) - 1}")
+    rows = [
+        F.struct(
+            F.lit(name).alias("policy"), F.col("n_rows"), F.col(f"_h{i}").alias("avg_hold"),
+            F.col(f"_c{i}").alias("avg_actual_cost"), (F.col(f"_c{i}") - foreseen).alias("regret"),
+        )
+        for i, name in enumerate(holds)
+    ]
+    return wide.select("case_id", group, F.inline(F.array(*rows)))
+
+
 # ---------------------------------------------------------------- binary model
 
 

@@ -155,6 +155,12 @@ def _saved_logistic(spark: SparkSession, base: str) -> tuple[PipelineModel, str]
         return models.load_first(spark, logistic_candidates(spark))
 
 
+def refit_logistic(spark: SparkSession, base: str) -> PipelineModel:
+    """Fit the logistic pipeline on the training rows, store it, and return it as loaded again."""
+    _, _, model = _fit(spark, base, "logistic")
+    return PipelineModel.load(models.save_model(model, model_folder(spark), LOGISTIC))
+
+
 def model_load(spark: SparkSession, base: str) -> DataFrame:
     """Load the first saved logistic pipeline and score the test rows; fail when none exists."""
     model, path = models.load_first(spark, logistic_candidates(spark))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,11 @@ def output_path(spark: SparkSession, name: str) -> str:
     return os.path.join(output_root(spark), name)
 
 
+def source_tag(base: str) -> str:
+    """A short name for a folder of landed tables, to keep state apart that is built from it."""
+    return hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:12]
+
+
 def write_parquet(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a parquet table named ``name`` (replacing it) and return the stored table.
 

@@ -668,6 +668,33 @@ JOIN cat_offset o ON o.feature = c.feature""",
 )
 
 
+POLICY_BACKTEST = _with(
+    SCORING
+    + [
+        f"""held AS (SELECT *, CAST(y_true AS DOUBLE) AS y, p_spoilage AS p, {grid_severity_sql()} AS sev,
+  {grid_beta_sql(f"median({_num('MIN_FLYTIME_PER_LEG')}) OVER (PARTITION BY model_name)")} AS beta
+  FROM scored WHERE split = 'test')""",
+        f"""options AS (
+  SELECT case_id, model_name, SEQ_ID, CAST(h AS DOUBLE) AS h,
+         {_cost('h', 'delay_cost_per_min', 'disruption_cost')} AS expected, {_cost('h', 'delay_cost_per_min', 'disruption_cost', p='y')} AS actual
+  FROM held, (SELECT *, unnest(hold_options) AS h FROM cost_cases))""",
+        f"""fixed AS (
+  SELECT case_id, model_name, SEQ_ID, {_cost('5', 'delay_cost_per_min', 'disruption_cost', p='y')} AS actual FROM held, cost_cases)""",
+        """chosen AS (
+  SELECT case_id, model_name, 'No Hold' AS policy, 0.0 AS h, actual FROM options WHERE h = 0
+  UNION ALL SELECT case_id, model_name, 'Always Hold 5', 5.0, actual FROM fixed
+  UNION ALL SELECT case_id, model_name, 'Model Recommended', arg_min(h, (expected, h)), arg_min(actual, (expected, h))
+            FROM options GROUP BY case_id, model_name, SEQ_ID
+  UNION ALL SELECT case_id, model_name, 'Perfect Foresight', arg_min(h, (actual, h)), min(actual)
+            FROM options GROUP BY case_id, model_name, SEQ_ID)""",
+        """means AS (SELECT case_id, model_name, policy, count(*) AS n_rows, CAST(avg(h) AS DOUBLE) AS avg_hold, avg(actual) AS avg_actual_cost
+  FROM chosen GROUP BY case_id, model_name, policy)""",
+    ],
+    """SELECT m.*, m.avg_actual_cost - f.avg_actual_cost AS regret
+  FROM means m JOIN means f ON f.case_id = m.case_id AND f.model_name = m.model_name AND f.policy = 'Perfect Foresight'""",
+)
+
+
 def sql_equivalents() -> dict[str, str]:
     """Job name -> DuckDB SQL, for every job whose result SQL can state exactly."""
     return {
@@ -738,4 +765,5 @@ def sql_equivalents() -> dict[str, str]:
         "standardize": STANDARDIZE,
         "assemble_features": ASSEMBLE_FEATURES,
         "calibration_by_bin": CALIBRATION_BY_BIN,
+        "policy_backtest": POLICY_BACKTEST,
     }
