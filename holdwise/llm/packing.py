@@ -65,8 +65,8 @@ class WordIds(dict):
 
 
 @lru_cache(maxsize=2)
-def word_ids(tokenizer: str) -> WordIds:
-    return WordIds(tokenizer)
+def word_ids(tokenizer: str, most: int) -> WordIds:
+    return WordIds(tokenizer, most)
 
 
 def read_tokenizer(spark: SparkSession, path: str) -> str:
@@ -91,7 +91,7 @@ def cut(n: int, longest: int) -> list[tuple[int, int]]:
 
 def pack(
     docs: DataFrame, tokenizer: str, longest: int = 2048, end_id: int = 1, with_ids: bool = True,
-    id_col: str = "doc_id", text_col: str = "text",
+    id_col: str = "doc_id", text_col: str = "text", known_words: int = 1_200_000, texts_at_once: int = 1_000,
 ) -> DataFrame:
     """One row per piece: where it lies in its document and which sequence it fills.
 
@@ -99,7 +99,8 @@ def pack(
     of one token.  ``longest`` is a power of two.  ``sequence_id`` counts from 0 without
     gaps, shorter sequences first; a sequence holds one piece, at offset 0.  With
     ``with_ids`` the rows also hold the piece's ids.  Rows with null or repeated ids are
-    packed like any other.
+    packed like any other.  ``known_words`` and ``texts_at_once`` bound the memory of a Python
+    worker, at about 200 bytes a word; fewer words take longer and give the same result.
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError("the longest sequence must be a power of two")
@@ -108,10 +109,12 @@ def pack(
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, turn = word_ids(tokenizer), count()
+        # A worker may hold on to memory that earlier jobs have freed.
+        pa.default_memory_pool().release_unused()
+        words, turn = word_ids(tokenizer, known_words), count()
         for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                ids, texts = whole.slice(at, 1000).columns
+            for at in range(0, whole.num_rows, texts_at_once):
+                ids, texts = whole.slice(at, texts_at_once).columns
                 out = {f.name: [] for f in types}
                 for doc_id, packed in zip(ids.to_pylist(), words.encode([t or "" for t in texts.to_pylist()])):
                     packed += end

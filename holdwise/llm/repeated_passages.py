@@ -32,9 +32,9 @@ from holdwise.llm.tables import arrow_types, batch_of
 from holdwise.operators.staging import stage
 
 GRAM = 50
-SYMBOL = 25
+SYMBOL = 50
 CELL_BYTES = 300_000
-SHARD_BYTES = 60_000
+SHARD_BYTES = 150_000
 MOST_BODIES = 4_000
 BYTES_AT_ONCE = 100_000
 
