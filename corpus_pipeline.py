@@ -21,9 +21,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Of each group of near copies keep the document with the smallest id."""
-    dropped = near_copies.find_near_copies(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near copies keep one document, whatever its id.
+
+    Rows are told apart by a number of their own, so shared, repeated and missing ids neither
+    lose a text nor keep a copy.
+    """
+    numbered = stage(docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*docs.columns).alias("doc")), "numbered")
+    found = near_copies.find_near_copies(numbered.select("number", "doc.text"), id_col="number")
+    return numbered.join(found.where("not kept").select("number"), "number", "left_anti").select("doc.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -33,7 +38,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Cut the documents' token ids into power-of-two sequences of at most 2048."""
-    return packing.pack(docs, packing.read_tokenizer(spark, tokenizer_file("word_bpe_49k.json")))
+    tokenizer = packing.read_tokenizer(spark, tokenizer_file("word_bpe_49k.json"))
+    return packing.pack(docs, tokenizer, known_words=200_000, texts_at_once=100)
 
 
 STAGES = [
