@@ -211,7 +211,7 @@ def judge(
         F.concat(F.lit("/"), F.col(host_col).cast("string")).alias("host"),
         F.concat(F.lit("/"), F.col(path_col).cast("string")).alias("path"),
     ).fillna("", ["host", "path"])
-    model = fit(rows.select("id", "text"), labels.withColumnRenamed(id_col, "id"), names, setup)
+    model = fit(rows.select("id", "text"), labels.select(F.col(id_col).alias("id"), *names), names, setup)
     if model is None:
         return rows.select("row", *[F.lit(None).cast("double").alias(n) for n in names], F.lit(True).alias("kept"))
 

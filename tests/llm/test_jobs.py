@@ -93,3 +93,8 @@ def test_archives_round_trip(spark):
     assert {(r["page_id"], r["payload_bytes"], r["record_type"], r["refers_to"]) for r in found} == {
         (1, 1600, "revisit", 2), (2, 1600, "response", None), (3, 0, "response", None), (None, 1600, "response", None), (4, 2, "response", None)
     }
+
+
+def test_labels_may_have_clashing_columns(docs, spark):
+    labels = spark.createDataFrame([(1, None, None, 5, "x")], "doc_id long, quality int, toxic int, id long, text string")
+    assert site_quality.judge(docs, labels).where("kept").count() == len(ROWS)
