@@ -9,6 +9,12 @@ from holdwise.functions.text import is_decimal, is_integer, strip_ws
 
 # Accepted start-date layouts: a plain ISO date, or an ISO date with a clock time.
 DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+# Date formats by name, each letter one digit: the text's pattern, and how its parts make an ISO date.
+DATE_FORMATS = {
+    "YYYY-MM-DD": (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})\z", "$1"),
+    "YYYY-MM-DD HH:MM:SS": (r"^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})\z", "$1"),
+    "MM/DD/YYYY": (r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z", "$3-$1-$2"),
+}
 # Label text of a sequence that was not disrupted (compared after stripping, upper-cased).
 NOT_SPOILED = "NOT SPOILED"
 
@@ -27,6 +33,19 @@ def parse_start_ts(c: Column | str) -> Column:
     return F.when(v.rlike(DATE_RE), v.try_cast("timestamp_ntz"))
 
 
+def parse_by_format(c: Column | str, formats: dict[str, tuple[str, str]] = DATE_FORMATS) -> Column:
+    """Struct (``start_ts``, ``date_format``) of the first format that the stripped text matches.
+
+    The text must match as a whole and name a real date and time; else both fields are null.
+    """
+    v = strip_ws(c)
+    tries = []
+    for name, (pattern, iso) in formats.items():
+        ts = F.when(v.rlike(pattern), F.regexp_replace(v, pattern, iso).try_cast("timestamp_ntz"))
+        tries.append(F.when(ts.isNotNull(), F.struct(ts.alias("start_ts"), F.lit(name).alias("date_format"))))
+    return F.coalesce(*tries)
+
+
 def label_from_outcome(c: Column | str) -> Column:
     """0 when the stripped, upper-cased outcome equals ``NOT SPOILED``, else 1 (null included)."""
     return (

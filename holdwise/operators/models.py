@@ -1,4 +1,4 @@
-"""Classifiers on the fitted design: class-weighted logistic regression and random forest.
+"""Classifiers on the fitted design: class-weighted logistic regression and random forest, and boosted trees.
 
 The fitted preprocessing becomes standard, persistable Spark ML stages: a
 ``SQLTransformer`` that fills and scales numerics and fills categories with their mode,
@@ -15,7 +15,7 @@ import re
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -132,14 +132,34 @@ def forest_estimator(setup: TrainingSetup = DEFAULT_SETUP, trees: int | None = N
     )
 
 
+def boosted_estimator(setup: TrainingSetup = DEFAULT_SETUP) -> GBTClassifier:
+    """Gradient-boosted trees for the log loss.
+
+    Rows are unweighted, so that the probabilities keep to the true share of disrupted rows.
+    """
+    return GBTClassifier(
+        featuresCol=FEATURES_COL,
+        labelCol="label",
+        maxIter=setup.boosted_trees,
+        maxDepth=setup.boosted_max_depth,
+        stepSize=setup.boosted_step,
+        minInstancesPerNode=setup.boosted_min_leaf,
+        seed=setup.boosted_seed,
+        maxMemoryInMB=setup.forest_max_memory_mb,
+        cacheNodeIds=True,
+    )
+
+
 def fit_pipeline(train: DataFrame, spec: DesignSpec, kind: str, setup: TrainingSetup = DEFAULT_SETUP, **kw) -> PipelineModel:
-    """Fit preprocessing plus a ``logistic`` or ``forest`` classifier on training rows."""
+    """Fit preprocessing plus a ``logistic``, ``forest`` or ``boosted`` classifier on training rows."""
     rows, n = weighted_training_rows(train)
     stages = preprocessor_stages(spec, train)
     if kind == "logistic":
         est = logistic_estimator(n, setup)
     elif kind == "forest":
         est = forest_estimator(setup, kw.get("trees"), kw.get("depth"))
+    elif kind == "boosted":
+        est = boosted_estimator(setup)
     else:
         raise ValueError(f"unknown model kind {kind!r}")
     prepared = PipelineModel(stages).transform(rows).select(FEATURES_COL, "label", WEIGHT_COL)
@@ -176,9 +196,9 @@ def logistic_importance(coefs: DataFrame) -> DataFrame:
 
 
 def forest_importance(spark: SparkSession, model: PipelineModel, spec: DesignSpec) -> DataFrame:
-    """Impurity-based importance per design feature, largest first."""
-    rf = model.stages[-1]
-    imp = rf.featureImportances.toArray().tolist()
+    """Impurity-based importance per design feature of a forest or boosted trees, largest first."""
+    trees = model.stages[-1]
+    imp = trees.featureImportances.toArray().tolist()
     rows = [(i, name, float(v)) for i, (name, v) in enumerate(zip(spec.names, imp))]
     df = spark.createDataFrame(rows, "position int, feature string, importance double")
     return df.orderBy(F.col("importance").desc(), F.col("position").asc()).select("feature", "importance")

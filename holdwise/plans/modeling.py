@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdwise import schema as S
-from holdwise.operators import encoding, metrics, models, policy, reports
+from holdwise.operators import encoding, explain, metrics, models, policy, reports
 from holdwise.operators.requests import recommend
 from holdwise.operators.scores import threshold_label
 from holdwise.plans import inputs
@@ -27,6 +27,7 @@ from holdwise.sources.sinks import write_csv, write_json
 
 LOGISTIC = "logistic_regression"
 FOREST = "random_forest"
+BOOSTED = "boosted_trees"
 
 
 def _train(spark: SparkSession, base: str) -> DataFrame:
@@ -114,6 +115,13 @@ def top_features(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     return logistic_importance(spark, base).where(F.col("rank") <= k)
 
 
+def explain_scores(spark: SparkSession, base: str) -> DataFrame:
+    """How far each feature moves a test sequence's log-odds from those of an average training sequence."""
+    rows, spec, model = _fit(spark, base, "logistic")
+    train, test = (rows.where(F.col(S.SPLIT) == side) for side in ("train", "test"))
+    return explain.contributions(test, train, spec, model.stages[-1].coefficients.toArray().tolist())
+
+
 def forest_importance(spark: SparkSession, base: str) -> DataFrame:
     _, spec, model = _fit(spark, base, "forest")
     return models.forest_importance(spark, model, spec)
@@ -125,12 +133,33 @@ def _evaluate(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:
     return metrics.evaluate_classifier(scored)
 
 
+def _write_metrics(report: DataFrame, name: str) -> DataFrame:
+    """Write the metrics as JSON, with each model's per-class test report inside."""
+    counts = report.withColumns({c: F.col(f"test_{c}") for c in ("tn", "fp", "fn", "tp")})
+    entries = metrics.classification_report(counts, report.columns)
+    entry = F.struct("entry", "precision", "recall", "f1_score", "support")
+    nested = entries.groupBy(*report.columns).agg(F.sort_array(F.collect_list(entry)).alias("test_report"))
+    return write_json(nested, name, single_file=True)
+
+
+def boosted_fit(spark: SparkSession, base: str) -> DataFrame:
+    """Fit, save and evaluate boosted trees; return the test rows with their probability.
+
+    Metrics are written as JSON and feature importances as CSV.
+    """
+    rows, spec, model = _fit(spark, base, "boosted")
+    models.save_model(model, model_folder(spark), BOOSTED)
+    _write_metrics(_evaluate(rows, model, BOOSTED), f"metrics_{BOOSTED}")
+    write_csv(models.forest_importance(spark, model, spec), f"importance_{BOOSTED}")
+    return models.score(model, rows.where(F.col(S.SPLIT) == "test"), keep=(S.SEQ_ID, F.col(S.LABEL).alias("y_true")))
+
+
 def train_and_evaluate(spark: SparkSession, base: str, kind: str = "logistic") -> DataFrame:
     """Fit one named model, evaluate it on train and test, save it and write its metrics."""
     name = LOGISTIC if kind == "logistic" else FOREST
     rows, _, model = _fit(spark, base, kind)
     models.save_model(model, model_folder(spark), name)
-    return write_json(_evaluate(rows, model, name), f"metrics_{name}", single_file=True)
+    return _write_metrics(_evaluate(rows, model, name), f"metrics_{name}")
 
 
 def model_save(spark: SparkSession, base: str) -> DataFrame:
@@ -192,22 +221,29 @@ def training_job(spark: SparkSession, base: str) -> DataFrame:
     """Clean, split, fit and evaluate both models, save them, then decide and report.
 
     Grid decisions use the logistic model's own test scores with the training-run cost
-    case; the policy comparison, the sensitivity sweep and the hold shares are written
-    as reports.  Returns the metrics of both models.
+    case.  Written as reports: the label distribution, both models' feature importances, the
+    policy comparison, the sensitivity sweep and the hold shares.  Returns the metrics of both
+    models, each with its per-class report.
     """
     rows = inputs.split_features(spark, base)
     train = rows.where(F.col(S.SPLIT) == "train")
     spec = encoding.fit_design(train)
+    write_csv(reports.target_distribution(rows), "training_target_distribution")
     results = []
     scored_test = None
     for kind, name in (("logistic", LOGISTIC), ("forest", FOREST)):
         model = models.fit_pipeline(train, spec, kind)
         models.save_model(model, model_folder(spark), name)
         results.append(_evaluate(rows, model, name))
+        if kind == "logistic":
+            importance = models.logistic_importance(models.coefficient_table(spark, model, spec))
+        else:
+            importance = models.forest_importance(spark, model, spec)
+        write_csv(importance, f"training_importance_{name}")
         if kind == "logistic":
             scored_test = models.score(model, rows.where(F.col(S.SPLIT) == "test"), keep=rows.columns)
     report = results[0].unionByName(results[1])
-    report = write_json(report, "training_metrics", single_file=True)
+    report = _write_metrics(report, "training_metrics")
     costs = inputs.cost_case(spark, base, "training_run")
     decisions = write_parquet(policy.decision_table(scored_test, costs), "training_decisions")
     write_csv(reports.policy_comparison(decisions).select("policy", "avg_expected_cost"), "training_policy_comparison")

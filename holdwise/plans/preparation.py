@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdwise import schema as S
+from holdwise.functions.features import parse_by_format
 from holdwise.operators import prepare, reports
 from holdwise.operators.ordering import label_split
 from holdwise.plans import inputs
@@ -27,6 +28,12 @@ def parse_dates(spark: SparkSession, base: str) -> DataFrame:
     return out.select(S.SEQ_ID, S.START_TS, S.CLOCK_COL)
 
 
+def parse_dates_by_format(spark: SparkSession, base: str) -> DataFrame:
+    """Start date of every current record, read by the first known format that fits, with that format."""
+    found = parse_by_format(S.DATE_COL)
+    return inputs.current(spark, base, [S.DATE_COL]).select(S.SEQ_ID, found.alias("_found")).select(S.SEQ_ID, "_found.start_ts", "_found.date_format")
+
+
 def create_target(spark: SparkSession, base: str) -> DataFrame:
     out = prepare.create_target(inputs.current(spark, base, [S.OUTCOME_COL]))
     return out.select(S.SEQ_ID, S.OUTCOME_COL, S.LABEL)

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdwise import schema as S
+from holdwise.functions.costs import grid_cost
 from holdwise.operators import dedupe
+from holdwise.operators.history import value_as_of
 from holdwise.operators.requests import REJECTED_NEGATIVE, recommend, with_settings
 from holdwise.plans import inputs
 from holdwise.plans.outputs import write_parquet
+from holdwise.settings import GridCosts
 from holdwise.sources import tables
 
 SCORE_MODEL = "logit_v1"
@@ -51,3 +54,26 @@ def recommend_from_scores(spark: SparkSession, base: str) -> DataFrame:
         "cost_no_hold",
         "status",
     )
+
+
+def request_audit(spark: SparkSession, base: str) -> DataFrame:
+    """The hold that each past request would have been advised, and what it then saved or cost.
+
+    Only scores written by the time of the request count.  The actual cost of a hold is its grid
+    cost with the outcome in place of the risk.
+    """
+    requests = dedupe.distinct_requests(tables.hold_requests(spark, base))
+    scores = dedupe.usable_scores(tables.risk_scores(spark, base)).where(F.col("model_name") == SCORE_MODEL)
+    known = value_as_of(requests, scores, S.SEQ_ID, "requested_at", "scored_at", "p_spoilage", "p_known")
+    outcomes = inputs.clean_rows(spark, base, [S.OUTCOME_COL]).select(S.SEQ_ID, F.col(S.LABEL).alias("y_true"))
+    advised = recommend(known, p="p_known").join(outcomes, S.SEQ_ID, "left")
+
+    def actual(hold):
+        proxies = F.col("y_true").cast("double"), F.col("beta_proxy"), F.col("severity_proxy")
+        return grid_cost(*proxies, hold, F.col("delay_used"), F.col("disruption_used"), GridCosts().hold_penalty_per_min2)
+
+    costs = {"actual_cost": actual(F.col("recommended_hold")), "actual_cost_no_hold": actual(F.lit(0))}
+    return advised.withColumns(costs).select(
+        "request_id", S.SEQ_ID, "requested_at", "p_known", "recommended_hold", "y_true", *costs,
+        (F.col("actual_cost_no_hold") - F.col("actual_cost")).alias("saving"),
+    )

@@ -695,6 +695,52 @@ POLICY_BACKTEST = _with(
 )
 
 
+PARSE_DATES_BY_FORMAT = _with(
+    [CURRENT_CTE, f"texts AS (SELECT SEQ_ID, {_trim('SEQ_SCHD_START_DT')} AS t FROM current_rows)",
+     """tried AS (SELECT SEQ_ID,
+          CASE WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(t, '%Y-%m-%d') END AS a,
+          CASE WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+               THEN try_strptime(t, '%Y-%m-%d %H:%M:%S') END AS b,
+          CASE WHEN regexp_full_match(t, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN try_strptime(t, '%m/%d/%Y') END AS c FROM texts)"""],
+    """SELECT SEQ_ID, coalesce(a, b, c) AS start_ts,
+       CASE WHEN a IS NOT NULL THEN 'YYYY-MM-DD' WHEN b IS NOT NULL THEN 'YYYY-MM-DD HH:MM:SS' WHEN c IS NOT NULL THEN 'MM/DD/YYYY' END AS date_format
+FROM tried""",
+)
+
+LABEL_MATURITY = _with(
+    [*PREP[:3],
+     "sized AS (SELECT *, CAST(date_trunc('month', start_ts) AS DATE) AS start_month FROM clean)",
+     f"""landed AS (SELECT s.start_month, s.SEQ_ID, s.target_spoilage AS final, t.LOAD_TS,
+            CASE WHEN upper({_trim('t.SPOILAGE')}) = 'NOT SPOILED' THEN 0 ELSE 1 END AS label
+          FROM sized s JOIN trip_sequences t ON s.SEQ_ID = t.SEQ_ID)""",
+     "months AS (SELECT DISTINCT start_month, CAST(date_trunc('month', LOAD_TS) AS DATE) AS as_of_month FROM landed)",
+     """states AS (SELECT m.start_month, m.as_of_month, l.SEQ_ID, any_value(l.final) AS final, arg_max(l.label, l.LOAD_TS) AS label
+          FROM months m JOIN landed l ON l.start_month = m.start_month AND l.LOAD_TS < m.as_of_month + INTERVAL 1 MONTH
+          GROUP BY m.start_month, m.as_of_month, l.SEQ_ID)""",
+     "sizes AS (SELECT start_month, count(*) AS n FROM sized GROUP BY start_month)"],
+    """SELECT s.start_month, s.as_of_month, count(*) AS n_known, count(*) / CAST(any_value(z.n) AS DOUBLE) AS share_known,
+       count(*) FILTER (WHERE s.label <> s.final) AS n_to_change
+FROM states s JOIN sizes z ON s.start_month = z.start_month GROUP BY s.start_month, s.as_of_month""",
+)
+
+REQUEST_AUDIT = _with(
+    [*PREP[:3],
+     """known AS (SELECT r.request_id, arg_max(s.p_spoilage, s.scored_at) AS p FROM hold_requests r
+          JOIN risk_scores s ON s.SEQ_ID = r.SEQ_ID AND s.scored_at <= r.requested_at AND s.model_name = 'logit_v1'
+               AND s.p_spoilage IS NOT NULL AND NOT isnan(s.p_spoilage) GROUP BY r.request_id)""",
+     """asked AS (SELECT r.*, k.p, coalesce(delay_cost_per_min, 100.0) AS delay, coalesce(disruption_cost, 3000.0) AS disruption,
+            coalesce(max_hold, 15) AS mh FROM (SELECT DISTINCT * FROM hold_requests) r LEFT JOIN known k ON r.request_id = k.request_id)""",
+     f"""priced AS (SELECT *, {grid_severity_sql()} AS sev, {grid_beta_sql(_num('MIN_FLYTIME_PER_LEG'))} AS beta FROM asked)""",
+     f"""advised AS (SELECT request_id, arg_min(h, ({_cost('h', 'delay', 'disruption')}, h)) AS h
+          FROM priced, LATERAL (SELECT unnest(range(0, mh + 1)) AS h) WHERE p IS NOT NULL AND mh >= 0 GROUP BY request_id)""",
+     """paid AS (SELECT q.request_id, q.SEQ_ID, q.requested_at, q.p AS p_known, CAST(a.h AS INTEGER) AS recommended_hold,
+            c.target_spoilage AS y_true, a.h * q.delay + c.target_spoilage * exp(-q.beta * a.h) * q.disruption * q.sev + 20.0 * a.h * a.h AS actual_cost,
+            c.target_spoilage * q.disruption * q.sev AS actual_cost_no_hold
+          FROM priced q LEFT JOIN advised a ON q.request_id = a.request_id LEFT JOIN clean c ON q.SEQ_ID = c.SEQ_ID)"""],
+    "SELECT *, actual_cost_no_hold - actual_cost AS saving FROM paid",
+)
+
+
 def sql_equivalents() -> dict[str, str]:
     """Job name -> DuckDB SQL, for every job whose result SQL can state exactly."""
     return {
@@ -766,4 +812,7 @@ def sql_equivalents() -> dict[str, str]:
         "assemble_features": ASSEMBLE_FEATURES,
         "calibration_by_bin": CALIBRATION_BY_BIN,
         "policy_backtest": POLICY_BACKTEST,
+        "parse_dates_by_format": PARSE_DATES_BY_FORMAT,
+        "label_maturity": LABEL_MATURITY,
+        "request_audit": REQUEST_AUDIT,
     }

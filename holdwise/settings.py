@@ -115,6 +115,11 @@ class TrainingSetup:
     forest_max_bins: int = 32
     # Memory for per-node split statistics: more lets one data pass grow more nodes.
     forest_max_memory_mb: int = 1024
+    boosted_trees: int = 60
+    boosted_max_depth: int = 4
+    boosted_step: float = 0.15
+    boosted_min_leaf: int = 20
+    boosted_seed: int = 42
     sweep_prefixes: tuple[str, ...] = field(default=("sweep_", "stress_"))
 
 
