@@ -246,16 +246,16 @@ def find_private(
     return joined.select(id_col, *[f"n_{k}" for k in KINDS], "base_sha256", F.array_join(text, ",").alias("spans"))
 
 
-def sanitise(
-    docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col: str = "text", remove: tuple[str, ...] = ()
-) -> DataFrame:
-    """``docs`` with the spans of :func:`find_private` replaced by their kind in brackets.
+def sanitise(docs: DataFrame, text_col: str = "text", rule: Disclosure = Disclosure(), remove: tuple[str, ...] = ()) -> DataFrame:
+    """``docs`` with the personal data and disclosing words in its texts replaced by their kind in brackets.
 
-    Kinds in ``remove`` are cut out instead of generalised.  Ids must be unique; a row
-    without one keeps its text.
+    Kinds in ``remove``, such as ``term``, are cut out instead of generalised.  Rows are told
+    apart by a number of their own, so each comes out once, whatever its other columns hold.
+    Null texts stay null.
     """
-    columns = docs.columns
-    spans = found.select(F.col(id_col), F.col("spans").alias("_spans")).where("_spans != ''")
+    numbered = stage(docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*docs.columns).alias("row")), "numbered")
+    texts = numbered.select("number", F.col("row")[text_col].alias("text"))
+    spans = find_private(texts, "number", "text", rule).where("spans != ''").select("number", "spans")
 
     def clean(text: str, listed: str) -> str:
         done, out = 0, []
@@ -267,8 +267,11 @@ def sanitise(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at, listed = batch.schema.get_field_index(text_col), batch.column(batch.num_columns - 1).to_pylist()
-            texts = [clean(t, s) if t and s else t for t, s in zip(batch.column(at).to_pylist(), listed)]
-            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type)).select(columns)
-
-    return docs.join(spans, id_col, "left").select(*columns, "_spans").mapInArrow(run, docs.schema)
+            numbers, texts, listed = (c.to_pylist() for c in batch.columns)
+            yield batch_of({"number": numbers, "text": [clean(t, s) for t, s in zip(texts, listed)]}, types)
+
+    types = arrow_types(docs.sparkSession, "number long, text string")
+    cleaned = texts.join(spans, "number").mapInArrow(run, "number long, text string").withColumnRenamed("text", "cleaned")
+    text = F.coalesce("cleaned", F.col("row")[text_col]).alias(text_col)
+    columns = [text if name == text_col else F.col("row")[name].alias(name) for name in docs.columns]
+    return numbered.join(cleaned, "number", "left").select(*columns)

@@ -3,9 +3,8 @@
 Every rule says by a regular expression what the shortest text that holds a secret looks
 like.  All of them are compiled into one deterministic automaton: subset construction over
 the rules' joint nondeterministic automaton, then minimisation.  It reads the UTF-8 bytes
-of a text once, whatever the number of rules, and tells which rules have a match.  Most
-texts have none and are done then.  For the others the exact spans of the rules that
-matched are cut with the full expressions.
+of a text once, whatever the number of rules, and tells where which rule has a match.  The
+full expression then cuts the exact spans from the few characters around that place.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import length_hint
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,12 +27,15 @@ class Rule:
     """``trigger``: what each secret contains at least; ``span``: leftmost, greedy spans.
 
     A trigger may stop short of the whole secret, which keeps the automaton small.
-    A span counts when its group ``group`` has at least ``least`` characters.
+    A span counts when its group ``group`` has at least ``least`` characters.  ``chars`` is the
+    class of all characters that a span can have, so one outside it ends the search around a
+    match; without it the whole text is searched.
     """
 
     kind: str
     trigger: str
     span: str
+    chars: str = ""
     least: int = 1
     group: int = 0
     base: bool = False
@@ -59,12 +62,12 @@ _KEY_CUT_OFF = (
 
 RULES = (
     Rule("assign", _ASSIGN.format(words=_ANY_CASE) + "[A-Za-z0-9+/_.=-]{8}",
-         _ASSIGN.format(words=_ANY_CASE) + "([A-Za-z0-9+/_.=-]+)", least=8, group=1, base=True),
-    Rule("access", "AKIA[A-Z0-9]{12}", "AKIA[A-Z0-9]+", least=16, base=True),
-    Rule("hex", "[0-9a-f]{32}", "[0-9a-f]+", least=32, base=True),
+         _ASSIGN.format(words=_ANY_CASE) + "([A-Za-z0-9+/_.=-]+)", r"""A-Za-z0-9+/_.=:"' -""", least=8, group=1, base=True),
+    Rule("access", "AKIA[A-Z0-9]{12}", "AKIA[A-Z0-9]+", "A-Z0-9", least=16, base=True),
+    Rule("hex", "[0-9a-f]{32}", "[0-9a-f]+", "0-9a-f", least=32, base=True),
     # Public token formats of code hosts and chat services, and private key blocks.
-    Rule("code_host", "gh[opsu]_[A-Za-z0-9]", "gh[opsu]_[A-Za-z0-9]+", least=40),
-    Rule("chat", "xox[abprs]-[A-Za-z0-9-]", "xox[abprs]-[A-Za-z0-9-]+", least=15),
+    Rule("code_host", "gh[opsu]_[A-Za-z0-9]", "gh[opsu]_[A-Za-z0-9]+", "A-Za-z0-9_", least=40),
+    Rule("chat", "xox[abprs]-[A-Za-z0-9-]", "xox[abprs]-[A-Za-z0-9-]+", "A-Za-z0-9-", least=15),
     Rule("private_key", _KEY_BEGIN, f"{_KEY_BEGIN}(?:{_KEY_TO_END}|{_KEY_CUT_OFF})?"),
 )
 
@@ -155,14 +158,16 @@ class Automaton:
     hit: int
     rules: list[tuple[int, ...]]
 
-    def matching(self, text: bytes) -> set[int]:
-        """Numbers of the rules that match somewhere in ``text``."""
-        step, hit, state, hits = self.step, self.hit, 0, set()
-        for c in text.translate(self.classes):
+    def matches(self, text: bytes) -> Iterator[tuple[int, int]]:
+        """(end, rule number) of every place in ``text`` where a trigger is complete, in order."""
+        step, hit, state = self.step, self.hit, 0
+        rest = iter(text.translate(self.classes))
+        for c in rest:
             state = step[state + c]
             if state >= hit:
-                hits.add(state)
-        return {r for s in hits for r in self.rules[s // self.width]}
+                end = len(text) - length_hint(rest)
+                for rule in self.rules[state // self.width]:
+                    yield end, rule
 
 
 def compile_rules(triggers: list[str]) -> Automaton:
@@ -211,20 +216,41 @@ def compile_rules(triggers: list[str]) -> Automaton:
     )
 
 
-_COMPILED: dict[tuple[Rule, ...], tuple[Automaton, list[re.Pattern]]] = {}
+class Cutter:
+    """Cuts the exact spans of a rule from the stretch of its characters around a match."""
+
+    def __init__(self, rule: Rule):
+        self.rule, self.span = rule, re.compile(rule.span)
+        self.stretch = re.compile(f"[{rule.chars}]*" if rule.chars else r"[\s\S]*")
+        self.chars = frozenset(c for c in map(chr, range(128)) if self.stretch.fullmatch(c))
+
+    def around(self, text: str, place: int, done: int) -> tuple[int, list[tuple[int, int]]]:
+        """Where the stretch around ``place`` ends, and the spans in it; all before ``done`` is cut already."""
+        start = place if self.rule.chars else done
+        while start > done and text[start - 1] in self.chars:
+            start -= 1
+        end, group = self.stretch.match(text, place).end(), self.rule.group
+        found = self.span.finditer(text, start, end)
+        return end, [m.span() for m in found if m.end(group) - m.start(group) >= self.rule.least]
+
+
+_COMPILED: dict[tuple[Rule, ...], tuple[Automaton, list[Cutter]]] = {}
 
 
 def spans(text: str, rules: tuple[Rule, ...] = RULES) -> list[tuple[int, int, int]]:
     """(start, rule number, end) of every secret in ``text``, in code points and in order."""
     if rules not in _COMPILED:  # once in each Python worker
-        _COMPILED[rules] = compile_rules([r.trigger for r in rules]), [re.compile(r.span) for r in rules]
-    automaton, exact = _COMPILED[rules]
-    found = []
-    for k in automaton.matching(text.encode("utf-8", "surrogatepass")):
-        rule = rules[k]
-        found += [
-            (m.start(), k, m.end()) for m in exact[k].finditer(text) if m.end(rule.group) - m.start(rule.group) >= rule.least
-        ]
+        _COMPILED[rules] = compile_rules([r.trigger for r in rules]), [Cutter(r) for r in rules]
+    automaton, cutters = _COMPILED[rules]
+    data, done, found = text.encode("utf-8", "surrogatepass"), [0] * len(rules), []
+    read = place = 0
+    for end, k in automaton.matches(data):
+        # Triggers are ASCII, so no character is cut in two here.
+        place += len(data[read:end].decode("utf-8", "surrogatepass"))
+        read = end
+        if place > done[k]:
+            done[k], cut = cutters[k].around(text, place, done[k])
+            found += [(a, k, b) for a, b in cut]
     return sorted(found)
 
 

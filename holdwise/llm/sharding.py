@@ -17,17 +17,33 @@ from holdwise.llm.tables import number_rows
 from holdwise.operators.staging import stage
 
 ROWS_PER_CELL = 50_000
-# NumPy draws exactly below this many rows.
-EXACT_BELOW = 1_000_000_000
+# NumPy's own draw takes fewer rows than this.
+NUMPY_BELOW = 1_000_000_000
+
+
+def invert(chance: float, good: int, bad: int, taken: int) -> int:
+    """The hypergeometric quantile of ``chance``: good rows among ``taken`` of ``good + bad``.
+
+    Each count's probability follows from the one before, from the mode outwards.  What lies
+    beyond 12 standard deviations and 50 rows is too unlikely for a double to tell.
+    """
+    total = good + bad
+    share = good / total
+    reach = 50 + int(12 * (taken * share * (1 - share) * (total - taken) / max(1, total - 1)) ** 0.5)
+    mode = (taken + 1) * (good + 1) // (total + 2)
+    least, most = max(0, taken - bad, mode - reach), min(good, taken, mode + reach)
+    k = np.arange(least, most, dtype=np.float64)
+    steps = np.log(good - k) + np.log(taken - k) - np.log(k + 1) - np.log(bad - taken + k + 1)
+    logs = np.concatenate([[0.0], np.cumsum(steps)])
+    below = np.cumsum(np.exp(logs - logs.max()))
+    return least + int(np.searchsorted(below[:-1], chance * below[-1], side="right"))
 
 
 def _draw(rng: np.random.Generator, good: int, bad: int, taken: int) -> int:
-    """How many of ``taken`` rows are good; beyond a billion rows by the normal law."""
-    if good + bad < EXACT_BELOW:
+    """How many of ``taken`` rows are good, by the hypergeometric law at every size."""
+    if good + bad < NUMPY_BELOW:
         return int(rng.hypergeometric(good, bad, taken))
-    n, share = good + bad, good / (good + bad)
-    spread = (taken * share * (1 - share) * (n - taken) / max(1, n - 1)) ** 0.5
-    return int(min(good, taken, max(0, taken - bad, round(rng.normal(taken * share, spread)))))
+    return invert(rng.random(), good, bad, taken)
 
 
 def communication_matrix(file_rows: list[int], shard_rows: list[int], seed: int) -> list[list[int]]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from holdwise.llm import captures, near_copies, phrases, private_data, secrets, sharding, site_quality, vector_search
@@ -55,6 +57,22 @@ def test_disclosing_words_are_found_in_all_texts(spark):
     assert spans[6] == spans[7] == "term:8:15,term:21:28" and spans[None] == "term:0:7" and spans[8] == ""
 
 
+def test_sanitised_rows_come_out_once(spark):
+    # Made-up people and addresses.
+    rows = [(k // 2, f"note {k} says zorblax uses zor@mail.example for item{k}") for k in range(6)]
+    rows += [(7, "the same"), (7, "the same"), (None, "call +1 555 010 0199 now"), (None, None), (8, "")]
+    rows += [(k, f"note {k} says nothing for item{k}") for k in range(9, 60)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "number long, text string, spans string")
+    hidden = private_data.sanitise(docs)
+    assert hidden.columns == docs.columns
+    texts = Counter(r["text"] for r in hidden.collect())
+    expected = [None if t is None else t.replace("zorblax", "[term]").replace("zor@mail.example", "[email]") for _, t in rows]
+    expected = [t and t.replace("uses", "[term]").replace("+1 555 010 0199", "[phone]") for t in expected]
+    assert texts == Counter(expected)
+    removed = {r["text"] for r in private_data.sanitise(docs, remove=("term",)).collect()}
+    assert "note 0 says   [email] for item0" in removed
+
+
 def test_quality_without_labels_keeps_all(docs, spark):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert site_quality.judge(docs, labels).where("kept").count() == len(ROWS)

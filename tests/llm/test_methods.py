@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import math
 import os
 import random
 import re
@@ -14,11 +15,12 @@ from holdwise.llm import byte_bpe, captures, near_copies, packing, phrases, priv
 
 
 def test_automaton_agrees_with_expressions():
-    # Made-up credentials.
+    # Made-up credentials, some of which touch or hide one another.
     parts = ["password: ", "Token=", "abcdefgh1", "AKIA", "ABCDEFGHIJKL", "0123456789abcdef" * 2, " ", "é", '"', "ghp_", "x" * 36]
+    parts += ["token", "😀", "\n", ",", "xoxb-"]
     rnd = random.Random(3)
-    for _ in range(500):
-        text = "".join(rnd.choices(parts, k=12))
+    for _ in range(5000):
+        text = "".join(rnd.choices(parts, k=rnd.randrange(24)))
         plain = [
             (m.start(), k, m.end()) for k, r in enumerate(secrets.RULES) for m in re.finditer(r.span, text)
             if m.end(r.group) - m.start(r.group) >= r.least
@@ -70,6 +72,19 @@ def test_communication_matrix_keeps_both_margins():
     assert [sum(c) for c in zip(*big)] == [2 * 10**9, 2 * 10**9]
 
 
+def test_hypergeometric_quantiles():
+    for good, bad, taken in ((7, 12, 9), (30, 4, 20), (5, 5, 10), (3, 0, 2), (6, 9, 0)):
+        ways = [math.comb(good, k) * math.comb(bad, taken - k) if k <= taken else 0 for k in range(good + 1)]
+        below = 0
+        for k, w in enumerate(ways):
+            if w:
+                assert sharding.invert((below + w / 2) / sum(ways), good, bad, taken) == k
+            below += w
+    # Beyond a billion rows: the median is the mean, and 97.7 percent lie below two standard deviations more.
+    middle, high = (sharding.invert(c, 10**11, 7 * 10**11, 10**6) for c in (0.5, 0.97725))
+    assert abs(middle - 125_000) <= 1 and abs(high - middle - 2 * 330.7) < 3
+
+
 def test_loser_tree_merges_runs():
     rnd = random.Random(2)
     for k in range(6):
