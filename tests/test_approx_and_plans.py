@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from holdwise.operators import metrics
 from holdwise import schema as S
 from holdwise.plans import decisions, evaluation, inputs, modeling, preparation
 
@@ -121,3 +122,17 @@ def test_running_totals_read_a_stored_copy(spark):
         running += c
         expected.append((v, running))
     assert got == expected
+
+
+def test_approx_roc_auc_of_crowded_scores_without_a_join(spark):
+    """Scores of one model may crowd where another has hardly any; no row carries a table of bins."""
+    rows = spark.range(6000).select(
+        F.when(F.col("id") % 3 > 0, "wide").otherwise("crowded").alias("model_name"), (F.xxhash64("id") % 1000 / 2000 + 0.5).alias("u"), F.col("id")
+    )
+    rows = rows.withColumn("y_true", (F.abs(F.xxhash64("id", F.lit(1)) % 1000) / 1000 < F.col("u")).cast("int"))
+    rows = rows.withColumn("p_spoilage", F.when(F.col("model_name") == "wide", F.col("u")).otherwise(0.5 + F.col("u") * 1e-7))
+    found = metrics.approx_roc_auc(rows, ["model_name"])
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    exact = {r["model_name"]: r["roc_auc"] for r in metrics.areas(rows, ["model_name"]).collect()}
+    for r in found.collect():
+        assert abs(r["roc_auc"] - exact[r["model_name"]]) < 0.005 and exact[r["model_name"]] > 0.6
