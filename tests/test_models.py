@@ -11,7 +11,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from holdwise.operators import encoding, models
+from holdwise.operators import encoding, models, newton
 
 # Made-up training rows: two categoricals and three numerics with a learnable label.
 def _rows(n=400, seed=7):
@@ -52,7 +52,19 @@ def _newton(X, y, w, iters=50):
 
 
 def test_logistic_matches_newton(spark, fitted):
-    df, spec, model = fitted
+    _check_minimum(spark, *fitted)
+
+
+def test_logistic_over_many_blocks_with_frequent_values(spark, fitted, monkeypatch):
+    """The minimum is the same when rows lie in many blocks and some values have a column of their own."""
+    df, _, _ = fitted
+    monkeypatch.setattr(newton, "BLOCK_ROWS", 50)
+    df = df.withColumn("c1", F.when(F.col("SEQ_ID") % 3 > 0, F.col("c1")).otherwise(F.concat(F.lit("rare "), F.col("SEQ_ID") % 40)))
+    spec = encoding.fit_design(df, numeric=["n1", "n2", "n3"], categorical=["c1", "c2"])
+    _check_minimum(spark, df, spec, models.fit_pipeline(df, spec, "logistic"), rtol=1e-7, atol=1e-8)
+
+
+def _check_minimum(spark, df, spec, model, rtol=1e-4, atol=1e-5):
     long = encoding.design_long(df, spec).collect()
     ids = [r[0] for r in df.select("SEQ_ID").orderBy("SEQ_ID").collect()]
     index = {i: k for k, i in enumerate(ids)}
@@ -65,7 +77,7 @@ def test_logistic_matches_newton(spark, fitted):
     theta = _newton(X, y, w)
     coefs = {r["position"]: r["coefficient"] for r in models.coefficient_table(spark, model, spec).collect()}
     got = np.array([coefs[-1]] + [coefs[i] for i in range(spec.size)])
-    assert np.allclose(got, theta, rtol=1e-4, atol=1e-5), (got, theta)
+    assert np.allclose(got, theta, rtol=rtol, atol=atol), (got, theta)
 
 
 def test_scores_and_unseen_categories(spark, fitted):
