@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from holdwise.operators import encoding, explain, models
 from holdwise.operators.history import value_as_of
 from holdwise.operators.simulation import simulate_policies
-from holdwise.settings import GridCosts
+from holdwise.settings import DEFAULT_SETUP, GridCosts
 
 
 def test_value_as_of_matches_a_plain_search(spark):
@@ -77,6 +78,16 @@ def test_boosted_trees_beat_the_base_rate(spark, trips):
         models.fit_pipeline(train.where("target_spoilage = 0"), spec, "boosted")
 
 
+def test_boosted_trees_have_one_feature_per_category(spark, trips):
+    """However many values a category has, each row stays as short as the list of model features."""
+    rows = trips.withColumn("c", F.concat("c", F.col("SEQ_ID") % 50))
+    spec = encoding.fit_design(rows, ["x", "same"], ["c"])
+    model = models.fit_pipeline(rows, spec, "boosted", replace(DEFAULT_SETUP, boosted_trees=3))
+    assert model.stages[-1].numFeatures == 3
+    found = [r["feature"] for r in models.forest_importance(spark, model, spec).collect()]
+    assert sorted(found) == ["cat__c", "num__same", "num__x"]
+
+
 def test_simulated_costs_spread_as_the_risks_say(spark):
     costs = GridCosts(hold_options=(0, 5), delay_cost_per_min=10.0, disruption_cost=1000.0, hold_penalty_per_min2=1.0)
     rows = [(n, n % 11 / 10, 1.0 + n % 3, 0.02 * (n % 2), 5 * (n % 2)) for n in range(300)]
