@@ -9,6 +9,7 @@ numbered one after another, ready to be batched together.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,42 +25,70 @@ from holdwise.llm.tables import arrow_types, batch_of, number_rows
 from holdwise.operators.staging import stage
 
 PIECES_PER_CELL = 50_000
+# Lower-case letters of Latin-1, and the tokenizer's own cut of a lower-cased text in it.
+LETTERS = "a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff".encode("latin-1")
+NUMBERS = "0-9\xb2\xb3\xb9\xbc-\xbe".encode("latin-1")
+LATIN_WORDS = re.compile(
+    b"[%b]+|[%b]|'(?:s|t|re|ve|m|ll|d)|[^%b%b\t-\r \x85\xa0]+" % (LETTERS, NUMBERS, LETTERS, NUMBERS)
+)
+LOWER = bytes(i + 32 if 65 <= i <= 90 or 0xC0 <= i <= 0xDE and i != 0xD7 else i for i in range(256))
+
+
+def latin_words(text: str) -> list[bytes] | None:
+    """The words that the tokenizer cuts ``text`` into, as Latin-1; None for a text with other characters."""
+    try:
+        return LATIN_WORDS.findall(text.encode("latin-1").translate(LOWER))
+    except UnicodeEncodeError:
+        return None
 
 
 class WordIds(dict):
-    """Token ids of words between blanks, as little-endian 32-bit integers.
+    """Token ids of words, as little-endian 32-bit integers.
 
     The tokenizer drops white space and looks at each word alone, so a text's ids are those
-    of its words in a row, and each different word is tokenized once.  Starting anew at
-    ``most`` words bounds the memory.
+    of its words in a row, and each different word is tokenized once.  Latin-1 texts are cut
+    into the tokenizer's words, held as bytes; others at blanks, held as strings.  Starting
+    anew at ``most`` words bounds the memory.
     """
 
     def __init__(self, tokenizer: str, most: int = 1_200_000):
-        super().__init__({"": b""})
+        super().__init__()
         self.most = most
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
+        # How the vocabulary spells the letters that it does not hold as they are.
+        spell = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.spelt = {ord(c): spell(c)[0][0] for c in map(chr, range(0x80, 0x100)) if c.isalpha()}
 
-    def learn(self, words: set[str]) -> None:
-        """Tokenize new words; a plain word with a mark or capitals is put together."""
+    def learn(self, words: set[bytes | str]) -> None:
+        """Tokenize new words: those of Latin letters by the model alone, which is faster."""
         if len(self) > self.most:
             self.clear()
-            self[""] = b""
         new = words - self.keys()
-        built = {w: (w[:-1].lower(), w[-1]) for w in new if w.isascii() and w[-1:] in (".", ",") and w[:-1].isalpha()}
-        built |= {w: (w.lower(), "") for w in new if w not in built and w.isascii() and w.isalpha() and not w.islower()}
-        parts = (new - built.keys()) | {p for pair in built.values() for p in pair}
-        todo = list(parts - self.keys())
-        for at in range(0, len(todo), 20_000):
-            some = todo[at : at + 20_000]
-            found = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, dtype="<u4").tobytes()
-            ends = np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(len(some) + 1)).tolist()
-            self.update((w, ids[4 * ends[k] : 4 * ends[k + 1]]) for k, w in enumerate(some))
-        self.update((w, self[a] + self[b]) for w, (a, b) in built.items())
+        cut = {w: latin_words(w) for w in new if isinstance(w, str)}
+        built = {w: parts for w, parts in cut.items() if parts is not None}
+        parts = new.difference(cut).union(*built.values()) - self.keys()
+        letters = [w for w in parts if w.isalpha() or chr(w[0]).isalpha()]
+        tokens = self.tokenizer.model.tokenize
+        found = [tokens(w.decode() if w.isascii() else w.decode("latin-1").translate(self.spelt)) for w in letters]
+        ids = np.array([t.id for word in found for t in word], dtype="<u4")
+        self._keep(letters, ids, np.cumsum([len(word) for word in found], dtype=np.int64))
+        others = [*parts.difference(letters), *(cut.keys() - built.keys())]
+        for at in range(0, len(others), 20_000):
+            some = others[at : at + 20_000]
+            plain = [w if isinstance(w, str) else w.decode("latin-1") for w in some]
+            found = self.tokenizer.encode(plain, is_pretokenized=True, add_special_tokens=False)
+            ends = np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(len(some)), "right")
+            self._keep(some, np.array(found.ids, dtype="<u4"), ends)
+        self.update((w, b"".join([self[p] for p in parts])) for w, parts in built.items())
+
+    def _keep(self, words: list[bytes | str], ids: np.ndarray, ends: np.ndarray) -> None:
+        packed, ends = ids.tobytes(), (4 * ends).tolist()
+        self.update((w, packed[a:b]) for w, a, b in zip(words, [0, *ends], ends))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = [t.replace("\n", " ").split(" ") for t in texts]
+        cut = map(latin_words, texts)
+        words = [t.replace("\n", " ").split(" ") if w is None else w for t, w in zip(texts, cut)]
         self.learn(set().union(*words))
         return [b"".join(map(self.__getitem__, w)) for w in words]
 

@@ -10,6 +10,7 @@ import re
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 from holdwise.llm import byte_bpe, captures, near_copies, packing, phrases, private_data, secrets, sharding, vector_search
 
@@ -65,6 +66,22 @@ def test_pieces_are_powers_of_two_without_gaps():
         assert sum(length for _, length in pieces) == n and all(length & (length - 1) == 0 for _, length in pieces)
 
 
+def test_known_words_give_the_tokenizers_ids():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        raw = f.read()
+    words, plain = packing.WordIds(raw), Tokenizer.from_str(raw)
+    plain.encode_special_tokens = True
+    rnd = random.Random(7)
+    # Made-up texts, within Latin-1 and beyond.
+    latin = [*map(chr, range(9, 256)), *"    ''''stldm", "<|endoftext|>"]
+    texts = ["", " ", *("".join(rnd.choices(latin + more, k=80)) for more in ([], [*"Σİſ中́’"]) for _ in range(500))]
+    assert words.encode(texts) == [np.array(e.ids, "<u4").tobytes() for e in plain.encode_batch(texts, add_special_tokens=False)]
+    words.clear()
+    words.encode(["Été été. ÉTÉ!! Day day, day. DAY!!"])
+    assert len(words) == 5  # neither capitals nor marks make another word
+
+
+
 def test_communication_matrix_keeps_both_margins():
     matrix = sharding.communication_matrix([10, 0, 25, 7], [11, 11, 10, 10], seed=1)
     assert [sum(r) for r in matrix] == [10, 0, 25, 7] and [sum(c) for c in zip(*matrix)] == [11, 11, 10, 10]
