@@ -11,7 +11,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from holdwise.operators import encoding, models, newton
+from holdwise.operators import encoding, forest, models, newton
 
 # Made-up training rows: two categoricals and three numerics with a learnable label.
 def _rows(n=400, seed=7):
@@ -109,6 +109,38 @@ def test_forest_importances_sum_to_one(spark, fitted):
     assert imp == sorted(imp, reverse=True)
 
 
+def test_forest_grows_the_trees_of_the_dense_design(spark, fitted, monkeypatch):
+    """One tree on all rows and columns is the one that Spark grows on the design vectors, however the rows are stored."""
+    df, _, _ = fitted
+    monkeypatch.setattr(forest, "BLOCK_ROWS", 50)
+    df = df.withColumns({c: F.round(c) for c in ("n1", "n2", "n3")})
+    df = df.withColumn("c1", F.when(F.col("SEQ_ID") % 3 > 0, F.col("c1")).otherwise(F.concat(F.lit("rare "), F.col("SEQ_ID") % 11)))
+    spec = encoding.fit_design(df, numeric=["n1", "n2", "n3"], categorical=["c1", "c2"])
+    rows, n = models.weighted_training_rows(df)
+    stages = models.preprocessor_stages(spec, df)
+    estimator = models.forest_estimator(trees=1, depth=4).setFeatureSubsetStrategy("all").setBootstrap(False)
+    ours = PipelineModel([*stages, models._fit_forest(rows, spec, stages, n, estimator)])
+    dense = PipelineModel([*stages, estimator.fit(PipelineModel(stages).transform(rows))])
+    assert ours.stages[-1].trees[0].numNodes == dense.stages[-1].trees[0].numNodes > 10
+    assert np.allclose(ours.stages[-1].featureImportances.toArray(), dense.stages[-1].featureImportances.toArray())
+    a, b = ([r["p_spoilage"] for r in models.score(m, df).orderBy("SEQ_ID").collect()] for m in (ours, dense))
+    assert a == pytest.approx(b)
+
+
+def test_forest_fits_a_category_with_very_many_values(spark, fitted):
+    """A design of 100,002 columns takes no dense row; the frequent value still gets its splits."""
+    value = F.when(F.col("id") % 2 == 0, F.lit("often")).otherwise(F.col("id").cast("string"))
+    label = ((F.col("id") % 2 == 0) | (F.col("id") % 10 == 1)).cast("int")
+    df = spark.range(200_000).select(F.col("id").alias("SEQ_ID"), value.alias("c"), (F.col("id") % 7).cast("double").alias("x"), label.alias("target_spoilage"))
+    spec = encoding.fit_design(df, numeric=["x"], categorical=["c"])
+    rows, n = models.weighted_training_rows(df)
+    stages = models.preprocessor_stages(spec, df)
+    estimator = models.forest_estimator(trees=2, depth=2).setFeatureSubsetStrategy("all")
+    found = models._fit_forest(rows, spec, stages, n, estimator)
+    assert found.numFeatures == 100_002
+    assert found.featureImportances.toArray()[spec.names.index("cat__c_often")] > 0.9
+
+
 def test_one_class_training_fails(spark, fitted):
     df, spec, _ = fitted
     with pytest.raises(ValueError):
