@@ -127,6 +127,14 @@ def test_forest_grows_the_trees_of_the_dense_design(spark, fitted, monkeypatch):
     assert a == pytest.approx(b)
 
 
+def test_forest_counts_only_rows_on_drawn_columns():
+    """A node that drew few of many columns leaves its other rows unread."""
+    codes = np.arange(1000, dtype=np.int32)  # one category, each row with a value of its own
+    block = {"block": 0, "codes": codes.tobytes(), "label": (codes % 2).astype(np.uint8).tobytes()}
+    counts = [b for b in forest._count(block, forest.Trees(3), 3, 0, 1000, 20, False, 42)]
+    assert sum(sum(b["n0"].to_pylist()) + sum(b["n1"].to_pylist()) for b in counts) == 3 * 20
+
+
 def test_forest_fits_a_category_with_very_many_values(spark, fitted):
     """A design of 100,002 columns takes no dense row; the frequent value still gets its splits."""
     value = F.when(F.col("id") % 2 == 0, F.lit("often")).otherwise(F.col("id").cast("string"))
