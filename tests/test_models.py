@@ -80,6 +80,14 @@ def _check_minimum(spark, df, spec, model, rtol=1e-4, atol=1e-5):
     assert np.allclose(got, theta, rtol=rtol, atol=atol), (got, theta)
 
 
+def test_logistic_reads_only_the_columns_of_its_design(spark, fitted):
+    """Rows are spread by their key, so a column that can't be hashed does no harm."""
+    df, spec, model = fitted
+    wider = df.withColumn("notes", F.create_map(F.lit("n"), F.col("SEQ_ID")))
+    again = models.fit_pipeline(wider, spec, "logistic").stages[-1]
+    assert np.allclose(again.coefficients.toArray(), model.stages[-1].coefficients.toArray())
+
+
 def test_scores_and_unseen_categories(spark, fitted):
     df, spec, model = fitted
     unseen = df.limit(3).withColumn("c1", F.lit("never seen")).withColumn("n1", F.lit(None).cast("double"))
